@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +14,32 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+_PREPARED: set[int] = set()
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per SparkContext.
+
+    Operators that run pandas code inside tasks need ``sparkmine`` on the
+    executors; ``addPyFile`` distributes a zip of the installed package.
+    """
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _PREPARED:
+        return
+    _PREPARED.add(key)
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="sparkmine-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "sparkmine"), "zip", os.path.dirname(pkg), "sparkmine")
+    sc.addPyFile(archive)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts and side tables are written below it, so it must be a folder
-    every executor can reach.  The setting is read, never invented here.
+    Lineage cuts are written below it, so on a cluster it must be a folder
+    every executor can reach; the setting is read from the session.  Only a
+    local-mode session without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,9 +49,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not conf:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+            )
+        conf = tempfile.mkdtemp(prefix="sparkmine-checkpoints-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir().rstrip("/")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import clean_text, nan_to_null
+from sparkmine.session import prepare_session
 
 CASE_NUMERIC = ["age", "income", "balance", "duration_months", "amount", "rate", "dependents"]
 CASE_NOMINAL = ["purpose", "housing", "employment", "phone", "grade"]
@@ -14,6 +15,7 @@ FOOD_NUTRIENTS = ["energy", "protein", "fat", "calcium", "iron"]
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, stored as ``<folder>/<name>.parquet``."""
+    prepare_session(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
