@@ -16,7 +16,7 @@ def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: flo
     """
     big = itemsets.filter(F.size("items") >= 2)
     masks = big.withColumn("_m", F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 2)))
-    take = lambda keep: F.filter("items", lambda x, i: ((F.floor(F.col("_m") / F.pow(F.lit(2), i)) % 2) == (1 if keep else 0)))
+    take = lambda keep: F.filter("items", lambda x, i: ((F.floor(F.col("_m") / F.pow(F.lit(2), i)) % 2) == (1 if keep else 0)))
     splits = masks.select(take(True).alias("antecedent"), take(False).alias("consequent"), F.col("count").alias("n_xy"))
     sup = itemsets.select(F.col("items").alias("_k"), F.col("count").alias("_c"))
     j = splits.join(sup.withColumnRenamed("_c", "n_x"), F.col("antecedent") == F.col("_k")).drop("_k")
