@@ -1,7 +1,7 @@
-"""Food nutrient jobs: the clustering lab and the density and neighbour methods.
+"""Food nutrient jobs: k-means segments, density models and neighbour methods.
 
-Foods are standardised per column (sample sd over the rows kept); the lab's
-choice of columns is energy, fat and calcium.
+Foods are standardised per column (sample sd over the rows kept); the
+segmenting columns are energy, fat and calcium.
 """
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
-"""Likelihood fits against the lab's published numbers and against algebra."""
+"""Likelihood fits against a published ten-row fit and against algebra."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.plans import doses
 
-# The lab's ten dose/response rows.
+# A published ten-row dose/response example with a known maximum-likelihood fit.
 LAB_ROWS = [(0, 0), (0, 0), (0, 1), (0.1, 0), (0.1, 1), (0.3, 1), (0.3, 1), (0.9, 0), (0.9, 1), (0.9, 1)]
 
 
@@ -15,7 +15,7 @@ def lab_levels(spark):
     return df.groupBy("study", "dose").agg(F.count(F.lit(1)).cast("double").alias("n"), F.sum("response").cast("double").alias("s"))
 
 
-def test_fisher_scoring_matches_the_lab_glm(spark, lab_levels):
+def test_fisher_scoring_matches_the_known_fit(spark, lab_levels):
     start = lab_levels.select("study").distinct().select("study", F.lit(0).alias("start"), F.lit(0.0).alias("b0"), F.lit(0.0).alias("b1"))
     fit = doses.newton_rounds(lab_levels, start, tol=1e-10, max_steps=100).first()
     assert fit["b0"] == pytest.approx(-0.00936, abs=1e-5)
@@ -27,7 +27,7 @@ def test_fisher_scoring_matches_the_lab_glm(spark, lab_levels):
     assert -2 * h["ll"] == pytest.approx(12.969, abs=1e-3)
 
 
-def test_steepest_ascent_reaches_the_lab_end_point():
+def test_steepest_ascent_reaches_the_known_end_point():
     import numpy as np
 
     x = np.array([0.0, 0.1, 0.3, 0.9])
