@@ -11,10 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import mixing, packing, passages, simhash
+from sparkmine.llm import embedding_dedup, language, mixing, nearest, packing, passages, simhash, toxicity
 from sparkmine.sources.tables import read_table
 
 
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """Marks a fifth of the documents, by a checksum of their id, that no model learns labels from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix with source weights 5, 2, 1, 5, ... takes of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count("text").alias("size"))
@@ -43,3 +48,29 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Documents cut and packed into sequences of 2,048 tokens, with a checksum of every piece's token ids."""
     pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer_definition(), longest=2048)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every text, learned from the labelled texts that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    samples = language.language_samples(docs.filter(~held_out()))
+    return language.with_language(docs.select("doc_id", held_out().alias("held_out"), "text"), samples).drop("text")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every text, learned from the labels that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out()))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity_score(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, for every twentieth embedding."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked at a cosine of 0.95 or more; the smallest id of every group is kept."""
+    groups = embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"), least=0.95)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
