@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.session import cut_lineage, prepare_session
+from sparkmine.session import cut_lineage, prepare_session, written
 
 # Lanes over which pieces of one length are numbered, so that a common length is no single task.
 LANES = 64
@@ -168,7 +168,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """
     prepare_session(pieces.sparkSession)
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    rows = cut_lineage(pieces.select(F.struct(*columns).alias("row"), F.col("length").cast("int").alias("length"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(LANES)).cast("int").alias("lane")))
+    rows = written(pieces.select(F.struct(*columns).alias("row"), F.col("length").cast("int").alias("length"), F.pmod(F.xxhash64("doc_id", "piece"), F.lit(LANES)).cast("int").alias("lane")), "token-pieces")
     lanes = rows.groupBy("length", "lane").count()
     lanes = cut_lineage(lanes.select("length", "lane", (F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")).alias("before"), "count"))
     counts = {r["length"]: r["n"] for r in lanes.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most `capacity` rows

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import embedding_dedup, language, mixing, nearest, packing, passages, simhash, toxicity
+from sparkmine.llm import embedding_dedup, language, main_text, mixing, nearest, packing, passages, simhash, toxicity
 from sparkmine.sources.tables import read_table
 
 
@@ -74,3 +74,9 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked at a cosine of 0.95 or more; the smallest id of every group is kept."""
     groups = embedding_dedup.link_vectors(read_table(spark, folder, "embeddings"), least=0.95)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page without menus, adverts, notices and comments."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return main_text.main_text(pages, main_text.fit_main_text(pages)).drop("html").withColumn("n_chars", F.length("text").cast("long"))
