@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.session import prepare_session
+from sparkmine.llm.words import prepare_text_session
 
 # Characters of sample text per language, and characters that are parsed side by side.
 SAMPLE_CHARS = 24_000
@@ -147,7 +147,7 @@ def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: s
 
     Of languages that need equally many phrases the first in order wins.
     """
-    prepare_session(docs.sparkSession)
+    prepare_text_session(docs.sparkSession)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:

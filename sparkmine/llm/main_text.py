@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.session import prepare_session
+from sparkmine.llm.words import prepare_text_session
 
 # Pages that the trees are fitted on at most, and layouts made of each.
 SAMPLE_PAGES, LAYOUTS = 300, 3
@@ -307,7 +307,7 @@ def main_text(pages: DataFrame, trees: Trees, page: str = "html", name: str = "t
     Character references are decoded and white space within a block becomes one
     space.  NULL and empty pages, and pages without main text, give "".
     """
-    prepare_session(pages.sparkSession)
+    prepare_text_session(pages.sparkSession)
 
     @F.pandas_udf("string")
     def extract(texts: pd.Series) -> pd.Series:

@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.llm.words import prepare_text_session
 from sparkmine.session import cut_lineage, prepare_session, written
 
 # Lanes over which pieces of one length are numbered, so that a common length is no single task.
@@ -77,7 +78,7 @@ def token_pieces(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
     binary, 32 bits a token.  NULL and empty texts give one piece that holds
     only ``end_id``.
     """
-    prepare_session(docs.sparkSession)
+    prepare_text_session(docs.sparkSession)
     end = np.array([end_id], dtype="<u4").tobytes()
 
     @F.pandas_udf("array<binary>")

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.words import GAP_PATTERN, WORD_PATTERN, word_bounds
-from sparkmine.session import cut_lineage, prepare_session
+from sparkmine.llm.words import GAP_PATTERN, WORD_PATTERN, prepare_text_session, word_bounds
+from sparkmine.session import cut_lineage, written
 
 # Cells in each row of the sketch; a row is stored sparsely, so its width costs nothing.
 SKETCH_CELLS = 1 << 40
@@ -115,13 +115,13 @@ def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 def _repeated_windows(distinct: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """``mark, doc_id, starts``: first words of the windows that a document with a smaller id holds too."""
-    keys = distinct.select("digest", "doc_id", F.explode("keys").alias("key"))
+    keys = distinct.select("mark", F.explode("keys").alias("key"))
     for seed in (1, 2):
         # One row of the sketch: partial counts per task, merged by the shuffle.
         cell = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(SKETCH_CELLS))
         counts = distinct.select(F.explode("keys").alias("key")).groupBy(cell.alias("cell")).count()
-        keys = keys.withColumn("cell", cell).join(counts.filter("count >= 2").select("cell"), "cell", "left_semi").drop("cell")
-    likely = keys.groupBy("digest", "doc_id").agg(F.collect_list("key").alias("keys"))
+        keys = keys.join(counts.filter("count >= 2").select("cell"), cell == F.col("cell"), "left_semi")
+    likely = keys.groupBy("mark").agg(F.collect_list("key").alias("keys")).join(distinct.select("mark", "doc_id"), "mark")
 
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -138,8 +138,8 @@ def _repeated_windows(distinct: DataFrame, texts: DataFrame, window: int) -> Dat
                     "mark": pdf["mark"].to_numpy()[i:j][w.text[keep]],
                 })
 
-    found = texts.join(likely, ["digest", "doc_id"]).select("doc_id", F.xxhash64("digest").alias("mark"), "text", "keys")
-    windows = cut_lineage(found.mapInPandas(emit, "h1 long, h2 long, doc_id long, start int, mark long"))
+    found = texts.select(F.xxhash64("digest").alias("mark"), "doc_id", "text").join(likely, ["mark", "doc_id"])
+    windows = written(found.mapInPandas(emit, "h1 long, h2 long, doc_id long, start int, mark long"), "windows")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
     later = windows.join(first, ["h1", "h2"]).filter("doc_id > first_id")
     return later.groupBy("mark", "doc_id").agg(F.collect_list("start").alias("starts"))
@@ -163,7 +163,7 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     texts have no words.  Rows that share an id never remove each other's
     words, and rows without an id neither lose nor remove any.
     """
-    prepare_session(docs.sparkSession)
+    prepare_text_session(docs.sparkSession)
 
     @F.pandas_udf("array<long>")
     def representatives(texts: pd.Series) -> pd.Series:
@@ -181,9 +181,9 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     digest = F.md5(F.col(text))
     texts = docs.select(digest.alias("digest"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text is not null and doc_id is not null")
     profiles = texts.select("digest", "doc_id", representatives("text").alias("keys"))
-    distinct = cut_lineage(profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")).filter("size(keys) > 0"))
+    distinct = cut_lineage(profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")).filter("size(keys) > 0").withColumn("mark", F.xxhash64("digest")))
     repeated = _repeated_windows(distinct, texts, window)
-    first = distinct.select("digest", F.col("doc_id").alias("first_id"), F.xxhash64("digest").alias("mark"))
+    first = distinct.select("digest", F.col("doc_id").alias("first_id"), "mark")
     first = first.join(repeated.withColumnRenamed("doc_id", "first_id"), ["mark", "first_id"], "left").select("digest", "first_id", "starts")
 
     rows = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(first, "digest", "left")

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.words import word_bounds
+from sparkmine.llm.words import prepare_text_session, word_bounds
 from sparkmine.operators.components import connected_components, local_roots
 from sparkmine.session import cut_lineage, prepare_session
 
@@ -62,7 +62,7 @@ def text_fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 def with_fingerprints(docs: DataFrame, text: str = "text", shingle_words: int = 4, name: str = "fingerprint") -> DataFrame:
     """Adds the SimHash of ``text`` as a signed 64-bit column ``name``."""
-    prepare_session(docs.sparkSession)
+    prepare_text_session(docs.sparkSession)
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:

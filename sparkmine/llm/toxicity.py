@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.session import prepare_session
+from sparkmine.llm.words import prepare_text_session
 
 # Labelled rows of each kind that a model is fitted on at most.
 SAMPLE_ROWS = {1: 3_000, 0: 9_000}
@@ -168,7 +168,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
 
 def toxicity_score(spark, model: ToxicityModel, text: str = "text") -> F.Column:
     """The score of a text column: 0 to 1, higher if toxic is likelier; NULL texts count as empty."""
-    prepare_session(spark)
+    prepare_text_session(spark)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import SparkSession
+
+from sparkmine.session import prepare_session
 
 # A word is a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -11,6 +14,13 @@ _IS_GAP = np.zeros(256, dtype=bool)
 _IS_GAP[[9, 10, 11, 12, 13, 32]] = True
 
 
+def prepare_text_session(spark: SparkSession) -> None:
+    """Ships the package to the workers and keeps the batches that Python gets small, as texts can be long."""
+    prepare_session(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of every word in an array of UTF-8 bytes."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
