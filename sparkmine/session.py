@@ -83,20 +83,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when a count proves it small.
-
-    ``small`` is materialised first so that counting it does not run its plan
-    twice.  Beyond the limit the join falls back to a shuffle join, where AQE
-    may still split skewed partitions.
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df``, written out once and marked for broadcasting if a count proves it small.
+
+    Beyond the limit Spark joins it by a shuffle, where AQE may split skewed partitions.
     """
-    small = cut_lineage(small)
-    if small.count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= limit else df
