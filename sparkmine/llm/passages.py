@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.words import GAP_PATTERN, WORD_PATTERN, prepare_text_session, word_bounds
-from sparkmine.session import cut_lineage, written
+from sparkmine.session import broadcast_if_small, cut_lineage, written
 
 # Cells in each row of the sketch; a row is stored sparsely, so its width costs nothing.
 SKETCH_CELLS = 1 << 40
@@ -138,7 +138,9 @@ def _repeated_windows(distinct: DataFrame, texts: DataFrame, window: int) -> Dat
                     "mark": pdf["mark"].to_numpy()[i:j][w.text[keep]],
                 })
 
-    found = texts.select(F.xxhash64("digest").alias("mark"), "doc_id", "text").join(likely, ["mark", "doc_id"])
+    likely = cut_lineage(likely)
+    found = texts.select(F.xxhash64("digest").alias("mark"), "doc_id", "text").join(broadcast_if_small(likely.select("mark", "doc_id")), ["mark", "doc_id"], "left_semi")
+    found = found.join(likely, ["mark", "doc_id"])
     windows = written(found.mapInPandas(emit, "h1 long, h2 long, doc_id long, start int, mark long"), "windows")
     first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
     later = windows.join(first, ["h1", "h2"]).filter("doc_id > first_id")
@@ -181,19 +183,23 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     digest = F.md5(F.col(text))
     texts = docs.select(digest.alias("digest"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text is not null and doc_id is not null")
     profiles = texts.select("digest", "doc_id", representatives("text").alias("keys"))
-    distinct = cut_lineage(profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")).filter("size(keys) > 0").withColumn("mark", F.xxhash64("digest")))
+    distinct = cut_lineage(profiles.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), F.count("*").alias("n")).filter("size(keys) > 0").withColumn("mark", F.xxhash64("digest")))
     repeated = _repeated_windows(distinct, texts, window)
-    first = distinct.select("digest", F.col("doc_id").alias("first_id"), "mark")
-    first = first.join(repeated.withColumnRenamed("doc_id", "first_id"), ["mark", "first_id"], "left").select("digest", "first_id", "starts")
+    first = distinct.select("digest", "mark", F.col("doc_id").alias("first_id"), "n")
+    first = cut_lineage(first.join(repeated.withColumnRenamed("doc_id", "first_id"), ["mark", "first_id"], "left").filter("n > 1 or starts is not null"))
 
-    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest")).join(first, "digest", "left")
+    # Only texts that repeat something are shuffled; all others pass through.
+    touched = broadcast_if_small(first.select("digest"))
+    rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
     old, n_words = F.col("row")[text], F.coalesce(F.regexp_count(F.col("row")[text], F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     copy = F.coalesce(F.col("row")[doc_id] > F.col("first_id"), F.lit(False))
     cut = without_windows(F.when(F.col("starts").isNotNull() & ~copy, old), F.when(~copy & (F.col("row")[doc_id] == F.col("first_id")), F.col("starts")))
-    rows = rows.select("row", n_words.alias("n_words"), F.when(copy, F.lit("")).otherwise(F.coalesce(cut, old)).alias("kept"))
+    changed = rows.join(touched, "digest", "left_semi").join(first, "digest").select("row", n_words.alias("n_words"), F.when(copy, F.lit("")).otherwise(F.coalesce(cut, old)).alias("kept"))
     n_kept = F.coalesce(F.regexp_count("kept", F.lit(WORD_PATTERN)), F.lit(0))
+    changed = changed.select("row", "kept", "n_words", (F.col("n_words") - n_kept).alias("n_removed"))
+    unchanged = rows.join(touched, "digest", "left_anti").select("row", old.alias("kept"), n_words.alias("n_words"), F.lit(0).cast("long").alias("n_removed"))
     same = [F.col("kept").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_words", "n_removed")]
-    return rows.select(*same, "n_words", (F.col("n_words") - n_kept).alias("n_removed"))
+    return changed.unionByName(unchanged).select(*same, "n_words", "n_removed")
 
 
 def single_spaced(text: str) -> F.Column:
