@@ -142,7 +142,8 @@ def _repeated_windows(distinct: DataFrame, texts: DataFrame, window: int) -> Dat
     found = texts.select(F.xxhash64("digest").alias("mark"), "doc_id", "text").join(broadcast_if_small(likely.select("mark", "doc_id")), ["mark", "doc_id"], "left_semi")
     found = found.join(likely, ["mark", "doc_id"])
     windows = written(found.mapInPandas(emit, "h1 long, h2 long, doc_id long, start int, mark long"), "windows")
-    first = windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id")
+    # Written out before the join, so that a window found in very many documents can be split over tasks there.
+    first = cut_lineage(windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).filter("first_id < last_id"))
     later = windows.join(first, ["h1", "h2"]).filter("doc_id > first_id")
     return later.groupBy("mark", "doc_id").agg(F.collect_list("start").alias("starts"))
 
