@@ -69,7 +69,7 @@ def nearest_vectors(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
     def largest(v: pd.Series) -> float:
         return float(max((np.linalg.norm(np.frombuffer(x, np.float64)) for x in v), default=0.0))
 
-    longest = float(packed.select(largest("v")).first()[0] or 1.0)
+    longest = float((packed.select(largest("v")).first() or [1.0])[0] or 1.0)
     blocks, query_blocks = ceil(max(1, n) / BLOCK_VECTORS), ceil(max(1, n_queries) / BLOCK_QUERIES)
 
     def search(vectors: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
