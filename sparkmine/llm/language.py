@@ -9,14 +9,12 @@ stretches of text move through it at once.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.words import prepare_text_session
+from sparkmine.llm.words import held, prepare_text_session
 
 # Characters of sample text per language, and characters that are parsed side by side.
 SAMPLE_CHARS = 24_000
@@ -122,11 +120,6 @@ class CrossParser:
         return names, scores
 
 
-@lru_cache(maxsize=2)
-def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(samples)
-
-
 def language_samples(docs: DataFrame, text: str = "text", language: str = "lang", chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
     """About ``chars`` characters of labelled text per language, from documents in the order of a hash of their text."""
     known = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
@@ -151,7 +144,7 @@ def with_language(docs: DataFrame, samples: tuple[tuple[str, str], ...], text: s
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        names, scores = _parser(samples).predict(texts.tolist())
+        names, scores = held(CrossParser, samples).predict(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score")]

@@ -20,17 +20,20 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer, pre_tokenizers
 
-from sparkmine.llm.words import prepare_text_session
+from sparkmine.llm.words import held, prepare_text_session
 from sparkmine.session import cut_lineage, prepare_session, written
 
 # Lanes over which pieces of one length are numbered, so that a common length is no single task.
 LANES = 64
 # Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Words of plain letters with marks behind them: letters and marks are encoded apart.
 _PLAIN = regex.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|()-]*)")
 
+_AS_BYTES = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
 
 class TextEncoder(dict):
     """Token ids of whole texts as bytes (little-endian, 32 bits each).
@@ -40,22 +43,24 @@ class TextEncoder(dict):
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
         self._tokenizer = Tokenizer.from_str(definition)
         self._by_word = all(self._fresh(a + gap + b) == self._fresh(a) + self._fresh(b) for gap in (" ", "\n", "\r\t") for a, b in (("is", "it"), ("Is", ","), ("7", "7")))
-        self._by_part = self._by_word and all(self._fresh(a + b) == self._fresh(a.lower()) + self._fresh(b) for a, b in (("Is", "."), ("Été", ",!")))
+        self._by_part = self._by_word and all(self._fresh(a + b) == self._plain(a.lower()) + self._fresh(b) for a, b in (("Is", "."), ("Été", ",!"), ("Unwonted", ";")))
 
     def _fresh(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _plain(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters, straight from the merge table, which takes half the time."""
+        return np.array([t.id for t in self._tokenizer.model.tokenize(_AS_BYTES.pre_tokenize_str(word)[0][0])], dtype="<u4").tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode("utf-8")
         part = _PLAIN.fullmatch(text) if self._by_part else None
         if part and (part[2] or part[1] != part[1].lower()):
             ids = self[part[1].lower().encode()] + (self[part[2].encode()] if part[2] else b"")
         else:
-            ids = self._fresh(text)
+            ids = self._plain(text) if part else self._fresh(text)
         self[word] = ids
         return ids
 
@@ -67,9 +72,6 @@ class TextEncoder(dict):
         return b"".join(map(self.__getitem__, text.encode("utf-8").split()))
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
-
-
 def token_pieces(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text", longest: int = 2048, end_id: int = 0) -> DataFrame:
     """``doc_id, piece, start, length, ids``: every text's tokens with ``end_id`` behind them.
 
@@ -83,10 +85,7 @@ def token_pieces(docs: DataFrame, definition: str, doc_id: str = "doc_id", text:
 
     @F.pandas_udf("array<binary>")
     def pieces(texts: pd.Series) -> pd.Series:
-        encoder = _ENCODERS.get(definition)
-        if encoder is None:
-            _ENCODERS.clear()
-            encoder = _ENCODERS[definition] = TextEncoder(definition)
+        encoder = held(TextEncoder, definition)
         ids = [encoder.encode(t or "") + end for t in texts]
         return pd.Series([[x[i: i + 4 * longest] for i in range(0, len(x), 4 * longest)] for x in ids], dtype=object)
 

@@ -30,7 +30,7 @@ from sparkmine.session import cut_lineage, prepare_session
 SHINGLE_SEED = 42
 # Variants that one cell of the variant space should hold, and the fewest cells (as a power of two).
 CELL_VARIANTS = 1 << 26
-LEAST_CELL_BITS = 6
+LEAST_CELL_BITS = 7
 _CHUNK = 1 << 16
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 

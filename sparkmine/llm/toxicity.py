@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import ahocorasick
@@ -21,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.words import prepare_text_session
+from sparkmine.llm.words import held, prepare_text_session
 
 # Labelled rows of each kind that a model is fitted on at most.
 SAMPLE_ROWS = {1: 3_000, 0: 9_000}
@@ -45,7 +44,6 @@ def _patterns(text: str) -> set[tuple[str, bool]]:
     return {(w, True) for w in words} | {(w[:n], False) for w in words for n in BEGINNINGS if len(w) >= n}
 
 
-@lru_cache(maxsize=4)
 def _scanner(patterns: tuple[tuple[str, bool], ...]) -> ahocorasick.Automaton:
     scanner, places = ahocorasick.Automaton(), {}
     for i, (pattern, whole) in enumerate(patterns):
@@ -62,7 +60,7 @@ def fired(text: str | None, patterns: tuple[tuple[str, bool], ...]) -> set[int]:
     text, hits = (text or "").lower(), set()
     if not text or not patterns:
         return hits
-    for end, (length, found) in _scanner(patterns).iter(text):
+    for end, (length, found) in held(_scanner, patterns).iter(text):
         if end >= length and text[end - length].isalpha():
             continue
         inside = end + 1 < len(text) and text[end + 1].isalpha()

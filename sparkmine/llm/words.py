@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,20 @@ def prepare_text_session(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(16 << 20))
 
 
+_HELD: dict = {}
+
+
+def held(make: Callable, *key):
+    """``make(*key)``, kept until a task of this Python worker asks for something else.
+
+    Workers outlive jobs; keeping one model at a time bounds what they hold.
+    """
+    if (make, *key) not in _HELD:
+        _HELD.clear()
+        _HELD[(make, *key)] = make(*key)
+    return _HELD[(make, *key)]
+
+
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of every word in an array of UTF-8 bytes."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
