@@ -72,7 +72,7 @@ def kmeans(
     cols: Sequence[str],
     k: int,
     seed: int = 10,
-    max_iter: int = 100,
+    max_iter: int | None = None,
     weight: str | None = None,
     start: list[list[float]] | None = None,
 ) -> KMeansModel:
@@ -80,7 +80,8 @@ def kmeans(
 
     Empty clusters are dropped, so fewer than k clusters may come back.  The
     loop stops at a fixed point: centres equal the weighted means of their
-    members and every row sits at its nearest centre.
+    members and every row sits at its nearest centre.  Only a caller that needs
+    no more than a rough start sets ``max_iter``.
     """
     cols = list(cols)
     w = F.col(weight) if weight else F.lit(1.0)
@@ -115,7 +116,7 @@ def kmeans(
             )
             centres = new
             it += 1
-            if not moved or it >= max_iter:
+            if not moved or it == max_iter:
                 break
         return KMeansModel(cols, centres, it, start_sse, sse, sizes)
     finally:

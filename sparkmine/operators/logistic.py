@@ -70,8 +70,8 @@ def fit_ridge_logistic(
             worst = max(worst, float(np.max(np.abs(step))))
         beta = new
         if worst < tol:
-            break
-    return beta
+            return beta
+    raise RuntimeError(f"{len(beta)} logistic models moved by {worst:.2g} after {max_iter} Newton steps")
 
 
 def score(beta: np.ndarray, features: Sequence[str]) -> Column:

@@ -235,7 +235,7 @@ def _ent2(a: float, b: float) -> float:
     return out
 
 
-def discretize_mdl(spark: SparkSession, folder: str, classes=("good", "bad"), max_depth: int = 30) -> DataFrame:
+def discretize_mdl(spark: SparkSession, folder: str, classes=("good", "bad")) -> DataFrame:
     """Supervised cut points by recursive entropy splits with the Fayyad-Irani MDL stop rule.
 
     Each depth is one round over the distinct (column, value) class counts:
@@ -255,7 +255,7 @@ def discretize_mdl(spark: SparkSession, folder: str, classes=("good", "bad"), ma
     accepted: dict[str, list[float]] = {col: [] for col in BIN_COLS}
     open_intervals = [(col, None, None) for col in BIN_COLS]
     depth = 0
-    while open_intervals and depth < max_depth:
+    while open_intervals:
         depth += 1
         iv = spark.createDataFrame(open_intervals, "column string, lo double, hi double").withColumn("interval", F.monotonically_increasing_id())
         inside = counts.join(F.broadcast(iv), "column").filter(
@@ -602,3 +602,23 @@ def nominal_indicator_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
         df = indicators(df, col, DOMAINS[col], null_as_zero=True)
         names += [f"{col}={v}" for v in DOMAINS[col]]
     return df, names
+
+
+def class_association_rules(spark: SparkSession, folder: str, min_support: float = 0.05, min_confidence: float = 0.6) -> DataFrame:
+    """Rules from sets of attribute=value items to the outcome, with support, confidence and lift.
+
+    Cases are first counted per combination of values; a cube over those few
+    rows then gives the count of every item set, with and without the outcome.
+    """
+    combined = cut_lineage(labelled_cases(spark, folder).groupBy(*CASE_NOMINAL, "outcome").agg(F.count("*").alias("n")))
+    total = combined.agg(F.sum("n")).first()[0] or 0
+    sets = combined.cube(*CASE_NOMINAL, "outcome").agg(F.grouping_id().alias("left_out"), F.sum("n").alias("n"))
+    used = [F.col("left_out").bitwiseAND(1 << (len(CASE_NOMINAL) - i)) == 0 for i in range(len(CASE_NOMINAL))]
+    items = F.array_compact(F.array(*[F.when(u, F.concat(F.lit(f"{c}="), c)) for u, c in zip(used, CASE_NOMINAL)]))
+    sets = sets.select(F.array_sort(items).alias("antecedent"), "outcome", "n", (F.col("left_out") % 2 == 0).alias("with_outcome"), sum(u.cast("int") for u in used).alias("size"))
+    sets = cut_lineage(sets.filter(F.size("antecedent") == F.col("size")))  # an attribute that is NULL gives no item
+    both = sets.filter("with_outcome")
+    shares = both.filter("size = 0").select("outcome", (F.col("n") / F.lit(total)).alias("share"))
+    rules = both.filter("size > 0").join(sets.filter("not with_outcome").select("antecedent", F.col("n").alias("covered")), "antecedent").join(F.broadcast(shares), "outcome")
+    rules = rules.select("antecedent", "outcome", (F.col("n") / F.lit(total)).alias("support"), (F.col("n") / F.col("covered")).alias("confidence"), "share")
+    return rules.filter((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)).withColumn("lift", F.col("confidence") / F.col("share")).drop("share")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import uniform
+from sparkmine.operators.components import connected_components
 from sparkmine.operators.cluster import (
     adjusted_rand_index,
     cluster_profile,
@@ -166,7 +167,7 @@ def farthest_first(spark: SparkSession, folder: str, k: int = 5, seed: int = 10)
     return spark.createDataFrame(picks, "pick int, food_id long, gap double")
 
 
-def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10, max_iter: int = 500, tol: float = 1e-6):
+def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10, tol: float = 1e-6):
     """Diagonal Gaussian mixture by expectation maximisation (one aggregate per round).
 
     Starts from a k-means solution; an sd below ``min_sd`` falls back to the
@@ -199,9 +200,8 @@ def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10
         return out
 
     data = cut_lineage(df.select("food_id", *cols))
-    prev_ll = None
-    it = 0
-    while it < max_iter:
+    prev_ll, before = None, params
+    while True:
         terms = comp_terms(params)
         total = log_sum_exp(terms)
         resp = [F.exp(t - total) for t in terms]
@@ -214,6 +214,7 @@ def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10
         row = data.agg(*aggs).collect()[0]
         ll = row["ll"]
         if prev_ll is not None and ll < prev_ll - 1e-12:
+            params = before
             break
         new = []
         n = sum(row[f"w{j}"] for j in range(len(params)))
@@ -230,9 +231,8 @@ def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10
             max(abs(a["prior"] - b["prior"]), *[abs(x - y) for x, y in zip(a["mean"] + a["sd"], b["mean"] + b["sd"])])
             for a, b in zip(new, params)
         )
-        params = new
+        before, params = params, new
         prev_ll = ll
-        it += 1
         if change < tol:
             break
     terms = comp_terms(params)
@@ -296,27 +296,10 @@ def _eps_graph(spark: SparkSession, folder: str, eps: float, min_points: int):
     return z, pairs, points
 
 
-def connected_min_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest node id in each connected component, by min-label propagation.
-
-    ``nodes`` has ``id``; ``edges`` has ``src``, ``dst`` (both directions).
-    Each round is a join and a grouped min; the label table is checkpointed
-    every round so the plan does not grow.
-    """
-    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        prop = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy(F.col("dst").alias("id")).agg(
-            F.min("label").alias("cand")
-        )
-        new = labels.join(prop, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"), (F.col("cand") < F.col("label")).alias("_chg")
-        )
-        new = cut_lineage(new)
-        changed = new.filter(F.col("_chg")).limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
-    return labels
+def connected_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, label``: the smallest node of each node's component; ``edges`` has ``src, dst``."""
+    reached = connected_components(edges, "src", "dst")
+    return nodes.join(reached, F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("label"))
 
 
 def dbscan_foods(spark: SparkSession, folder: str, eps: float = 0.1, min_points: int = 5) -> DataFrame:
