@@ -24,7 +24,7 @@ from sparkmine.session import broadcast_if_small, cut_lineage, written
 
 # Cells in each row of the sketch; a row is stored sparsely, so its width costs nothing.
 SKETCH_CELLS = 1 << 40
-_SLICE = 1 << 20
+_SLICE = 1 << 18
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 2**63, size=64 * 256, dtype=np.uint64)
 _LANES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93))
 
@@ -102,7 +102,7 @@ class _Windows:
 
 
 def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about a megabyte each, so that arrays stay small."""
+    """Ranges of texts of about a quarter of a megabyte each, so that arrays stay small."""
     begin, size = 0, 0
     for i, t in enumerate(texts):
         size += len(t or "")

@@ -30,7 +30,9 @@ from sparkmine.session import cut_lineage, prepare_session
 SHINGLE_SEED = 42
 # Variants that one cell of the variant space should hold, and the fewest cells (as a power of two).
 CELL_VARIANTS = 1 << 26
-LEAST_CELL_BITS = 7
+LEAST_CELL_BITS = 6
+# A task works through its cell in eight parts (as a power of two), which keeps its arrays small.
+_PART_BITS = 3
 _CHUNK = 1 << 16
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
@@ -135,12 +137,12 @@ def link_fingerprints(prints: DataFrame, name: str, max_bits: int = 4) -> DataFr
     bits = max(LEAST_CELL_BITS, math.ceil(math.log2(max(1, distinct.count() * per_print / CELL_VARIANTS))))
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        code, flips = _flips_by_code(radius, bits)
+        code, flips = _flips_by_code(radius, bits + _PART_BITS)
+        cells = np.unique(np.array(list(flips), dtype=np.int64) >> _PART_BITS)
         for pdf in batches:
             f = pdf["f"].to_numpy().astype(np.int64).view(np.uint64)
-            cells = np.array(sorted(flips), dtype=np.int64)
             for part in np.array_split(f, max(1, len(f) * len(cells) // (1 << 22))):
-                to = (_codes(part, code)[:, None] ^ cells[None, :]).ravel()
+                to = ((_codes(part, code) >> _PART_BITS)[:, None] ^ cells[None, :]).ravel()
                 order = np.argsort(to, kind="stable")
                 who = np.repeat(part, len(cells))[order]
                 cut = np.flatnonzero(np.diff(to[order])) + 1
@@ -149,7 +151,8 @@ def link_fingerprints(prints: DataFrame, name: str, max_bits: int = 4) -> DataFr
 
     def meet(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         f = np.unique(np.concatenate([np.frombuffer(b, np.uint64) for b in pdf["block"]]))
-        a, b = _meeting(f, int(key[0]), max_bits, bits)
+        parts = [_meeting(f, int(key[0]) << _PART_BITS | part, max_bits, bits + _PART_BITS) for part in range(1 << _PART_BITS)]
+        a, b = (np.concatenate(side) for side in zip(*parts))
         node, root = local_roots(a.view(np.int64), b.view(np.int64)) if len(a) else (a, b)
         return pd.DataFrame({"a": node.astype(np.int64), "b": root.astype(np.int64)})
 
