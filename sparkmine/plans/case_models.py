@@ -12,6 +12,7 @@ import math
 
 import numpy as np
 from pyspark.ml.classification import (
+    DecisionTreeClassifier,
     GBTClassifier,
     LinearSVC,
     MultilayerPerceptronClassifier,
@@ -536,25 +537,41 @@ def stacking(spark: SparkSession, folder: str) -> DataFrame:
     return x.select("case_id", score(beta, ["l_nb", "l_lr"]).alias("p_bad"))
 
 
-def bagging(spark: SparkSession, folder: str, bags: int = 10, seed: int = 3) -> DataFrame:
-    """Average of P(bad) from naive Bayes models fitted on ten bootstrap samples.
+def bootstrap_counts(df: DataFrame, bags: int, seed: int) -> DataFrame:
+    """``df`` with ``copies``: how often each of ``bags`` samples, as large as ``df`` and drawn with replacement, holds the row."""
+    ranked = cut_lineage(class_rank(df.withColumn("_all", F.lit(0)), "_all", seed, "bag-rank"))
+    n = ranked.count()
+    draws = df.sparkSession.range(n * bags).select(
+        (F.floor(uniform(seed, "bag-draw", "id") * n) + 1).cast("long").alias("class_rank"), (F.col("id") % bags).alias("_bag")
+    )
+    counts = draws.groupBy("class_rank").agg(F.array(*[F.count(F.when(F.col("_bag") == b, 1)).cast("double") for b in range(bags)]).alias("copies"))
+    return ranked.join(counts, "class_rank", "left").drop("class_rank", "_all").withColumn("copies", F.coalesce("copies", F.array_repeat(F.lit(0.0), bags)))
 
-    A bootstrap of the labelled rows is drawn as a Poisson(1) count per row
-    from its hash uniform (exact in distribution as the table grows); counts
-    weight the model's sufficient statistics.
-    """
-    lab = _labelled(spark, folder)
-    allc = cases(spark, folder)
-    probs = []
-    for b in range(bags):
-        u = uniform(seed + b, "bag", "case_id")
-        # inverse-CDF Poisson(1) draw from one uniform
-        k = F.when(u < 0.36787944, 0).when(u < 0.73575888, 1).when(u < 0.91969860, 2).when(u < 0.98101184, 3).when(u < 0.99634015, 4).otherwise(5)
-        tr = lab.withColumn("_k", k).filter(F.col("_k") > 0).withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("_k"))))
-        model = naive_bayes_model(tr, NB_NOMINAL, NB_NUMERIC)
-        probs.append(naive_bayes_score(model, NB_NOMINAL, NB_NUMERIC))
-    p = sum(probs[1:], probs[0]) / F.lit(float(bags))
-    return allc.select("case_id", p.alias("p_bad")).select("case_id", "p_bad", F.when(F.col("p_bad") > 0.5, "bad").otherwise("good").alias("predicted"))
+
+def bagged_trees(train: DataFrame, bags: int = 10, seed: int = 3):
+    """Decision trees fitted on bootstrap samples of labelled cases; returns a function that adds their mean ``p_bad``."""
+    prep = _tree_prep(train)
+    drawn = cut_lineage(prep(bootstrap_counts(train, bags, seed)).select("y", "features", "copies"))
+    trees = [
+        DecisionTreeClassifier(labelCol="y", weightCol="copy", maxDepth=6, minInstancesPerNode=10, seed=seed).fit(
+            drawn.withColumn("copy", F.col("copies")[b]).filter("copy > 0")
+        )
+        for b in range(bags)
+    ]
+
+    def add_score(df: DataFrame) -> DataFrame:
+        out = prep(df).withColumn("p_bad", F.lit(0.0))
+        for tree in trees:
+            out = tree.transform(out).withColumn("p_bad", F.col("p_bad") + positive_probability(df) / len(trees)).drop("rawPrediction", "probability", "prediction")
+        return out.drop("features")
+
+    return add_score
+
+
+def bagging(spark: SparkSession, folder: str, bags: int = 10, seed: int = 3) -> DataFrame:
+    """Average of P(bad) from decision trees fitted on ten bootstrap samples of the labelled cases."""
+    scored = bagged_trees(_labelled(spark, folder), bags, seed)(cases(spark, folder))
+    return scored.select("case_id", "p_bad", F.when(F.col("p_bad") > 0.5, "bad").otherwise("good").alias("predicted"))
 
 
 def adaboost(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -171,7 +172,8 @@ def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10
     """Diagonal Gaussian mixture by expectation maximisation (one aggregate per round).
 
     Starts from a k-means solution; an sd below ``min_sd`` falls back to the
-    column's overall sd.  A round that lowers the likelihood is not taken.
+    column's overall sd.  A round that lowers the likelihood is not taken.  Rounds
+    go on until no parameter moves by ``tol``.
     """
     cols = list(cols)
     glob = column_stats(df, cols)
@@ -200,41 +202,49 @@ def em_fit(df: DataFrame, cols, k: int = 3, min_sd: float = 1e-6, seed: int = 10
         return out
 
     data = cut_lineage(df.select("food_id", *cols))
-    prev_ll, before = None, params
-    while True:
-        terms = comp_terms(params)
-        total = log_sum_exp(terms)
-        resp = [F.exp(t - total) for t in terms]
-        aggs = [F.avg(total).alias("ll")]
-        for j, r in enumerate(resp):
+
+    def step(ps):
+        """Mean log-likelihood of ``ps``, and the parameters after one round."""
+        # One projection a step, so that no expression holds copies of another.
+        parts = [F.col(f"_t{j}") for j in range(len(ps))]
+        rows = data.select(*cols, *[t.alias(f"_t{j}") for j, t in enumerate(comp_terms(ps))])
+        rows = rows.withColumn("_top", F.greatest(*parts)).withColumn("_total", F.col("_top") + F.log(sum(F.exp(t - F.col("_top")) for t in parts)))
+        rows = rows.select(*cols, "_total", *[F.exp(t - F.col("_total")).alias(f"_r{j}") for j, t in enumerate(parts)])
+        aggs = [F.avg("_total").alias("ll")]
+        for j, r in enumerate(F.col(f"_r{j}") for j in range(len(ps))):
             aggs.append(F.sum(r).alias(f"w{j}"))
             for c in cols:
-                aggs.append(F.sum(r * F.col(c)).alias(f"x{j}_{c}"))
-                aggs.append(F.sum(r * F.col(c) * F.col(c)).alias(f"xx{j}_{c}"))
-        row = data.agg(*aggs).collect()[0]
-        ll = row["ll"]
-        if prev_ll is not None and ll < prev_ll - 1e-12:
-            params = before
-            break
-        new = []
-        n = sum(row[f"w{j}"] for j in range(len(params)))
-        for j in range(len(params)):
-            w = row[f"w{j}"]
+                aggs += [F.sum(r * F.col(c)).alias(f"x{j}_{c}"), F.sum(r * F.col(c) * F.col(c)).alias(f"xx{j}_{c}")]
+        row = rows.agg(*aggs).first()
+        n, new = sum(row[f"w{j}"] for j in range(len(ps))), []
+        for j in range(len(ps)):
+            w = row[f"w{j}"] or math.ulp(0.0)
             means = [row[f"x{j}_{c}"] / w for c in cols]
-            sds = []
-            for c, m in zip(cols, means):
-                var = max(row[f"xx{j}_{c}"] / w - m * m, 0.0)
-                s = math.sqrt(var)
-                sds.append(s if s >= min_sd else glob[c]["sd"])
-            new.append({"prior": w / n, "mean": means, "sd": sds})
-        change = max(
-            max(abs(a["prior"] - b["prior"]), *[abs(x - y) for x, y in zip(a["mean"] + a["sd"], b["mean"] + b["sd"])])
-            for a, b in zip(new, params)
-        )
-        before, params = params, new
-        prev_ll = ll
-        if change < tol:
+            sds = [math.sqrt(max(row[f"xx{j}_{c}"] / w - m * m, 0.0)) for c, m in zip(cols, means)]
+            new.append({"prior": w / n, "mean": means, "sd": [s if s >= min_sd else glob[c]["sd"] for c, s in zip(cols, sds)]})
+        return row["ll"], new
+
+    def flat(ps):
+        return np.array([[p["prior"], *p["mean"], *p["sd"]] for p in ps])
+
+    while True:
+        ll, once = step(params)
+        if np.abs(flat(once) - flat(params)).max() < tol:
+            params = once
+            break
+        ll_once, twice = step(once)
+        if ll_once < ll - 1e-12:
             break
+        # Two rounds show where the iteration heads; a leap that way is kept if the likelihood does not fall.
+        first, second = flat(once) - flat(params), flat(twice) - flat(once)
+        bend = np.linalg.norm(second - first)
+        stride = max(1.0, np.linalg.norm(first) / bend) if bend else 1.0
+        leap = flat(params) + 2 * stride * first + stride**2 * (second - first)
+        params = twice
+        if stride > 1 and leap[:, 0].min() > 0 and leap[:, 1 + len(cols):].min() >= min_sd:
+            ll_leap, after = step([{"prior": float(p[0]), "mean": p[1: 1 + len(cols)].tolist(), "sd": p[1 + len(cols):].tolist()} for p in leap])
+            if ll_leap >= ll_once:
+                params = after
     terms = comp_terms(params)
     final_ll = data.agg(F.avg(log_sum_exp(terms)).alias("ll")).collect()[0]["ll"]
     return params, final_ll, data

@@ -1,9 +1,11 @@
 """Likelihood fits against a published ten-row fit and against algebra."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.plans import doses
+from sparkmine.plans import case_models, doses, foods
 
 # A published ten-row dose/response example with a known maximum-likelihood fit.
 LAB_ROWS = [(0, 0), (0, 0), (0, 1), (0.1, 0), (0.1, 1), (0.3, 1), (0.3, 1), (0.9, 0), (0.9, 1), (0.9, 1)]
@@ -46,3 +48,28 @@ def test_separation_is_detected(spark):
     )
     got = {r["study"]: r["separated"] for r in doses.separation(lv).collect()}
     assert got == {"sep": True, "one": True, "ok": False}
+
+
+def test_separated_studies_keep_only_the_deviance_of_mixed_doses(spark):
+    lv = spark.createDataFrame(
+        [("clean", 0.0, 2.0, 0.0), ("clean", 1.0, 2.0, 2.0), ("touching", 0.0, 2.0, 0.0), ("touching", 1.0, 4.0, 2.0), ("touching", 2.0, 1.0, 1.0)],
+        "study string, dose double, n double, s double",
+    )
+    got = {r["study"]: r["limit"] for r in doses.limiting_deviance(lv).collect()}
+    assert got["clean"] == pytest.approx(0.0, abs=1e-12)
+    assert got["touching"] == pytest.approx(8 * math.log(2))
+
+
+def test_mixture_fit_ends_at_separate_normal_components(spark):
+    centres = [-5.0, 0.0, 5.0]
+    rows = [(3 * i + j, c + 0.1 * (i % 11 - 5)) for i in range(44) for j, c in enumerate(centres)]
+    params, _, _ = foods.em_fit(spark.createDataFrame(rows, "food_id long, x double"), ["x"], k=3)
+    assert sorted(p["mean"][0] for p in params) == pytest.approx(centres, abs=1e-4)
+    assert [p["prior"] for p in params] == pytest.approx([1 / 3] * 3, abs=1e-4)
+    assert [p["sd"][0] for p in params] == pytest.approx([0.1 * math.sqrt(10)] * 3, abs=1e-4)
+
+
+def test_every_bootstrap_sample_is_as_large_as_its_table(spark):
+    rows = case_models.bootstrap_counts(spark.range(57).withColumnRenamed("id", "case_id"), bags=4, seed=5).collect()
+    assert len(rows) == 57
+    assert [sum(r["copies"][b] for r in rows) for b in range(4)] == [57.0] * 4
