@@ -12,6 +12,7 @@ length on Spark.
 
 from __future__ import annotations
 
+import struct
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,8 +28,8 @@ from sparkmine.session import cut_lineage, prepare_session, written
 
 # Lanes over which pieces of one length are numbered, so that a common length is no single task.
 LANES = 64
-# Distinct words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 250_000
+# Distinct words a Python worker collects before it forgets those not met since the last time.
+REMEMBERED_WORDS = 125_000
 # Words of plain letters with marks behind them: letters and marks are encoded apart.
 _PLAIN = regex.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|()-]*)")
 
@@ -39,11 +40,13 @@ class TextEncoder(dict):
     """Token ids of whole texts as bytes (little-endian, 32 bits each).
 
     Where white space always ends a token, ids are looked up word by word and
-    each distinct word is encoded once; other tokenizers get the whole text.
+    frequent words are encoded once; other tokenizers get the whole text.
     """
 
     def __init__(self, definition: str):
+        self._older: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
+        self._model = self._tokenizer.model
         self._by_word = all(self._fresh(a + gap + b) == self._fresh(a) + self._fresh(b) for gap in (" ", "\n", "\r\t") for a, b in (("is", "it"), ("Is", ","), ("7", "7")))
         self._by_part = self._by_word and all(self._fresh(a + b) == self._plain(a.lower()) + self._fresh(b) for a, b in (("Is", "."), ("Été", ",!"), ("Unwonted", ";")))
 
@@ -52,22 +55,27 @@ class TextEncoder(dict):
 
     def _plain(self, word: str) -> bytes:
         """Ids of a lower-case word of letters, straight from the merge table, which takes half the time."""
-        return np.array([t.id for t in self._tokenizer.model.tokenize(_AS_BYTES.pre_tokenize_str(word)[0][0])], dtype="<u4").tobytes()
+        ids = [t.id for t in self._model.tokenize(word if word.isascii() else _AS_BYTES.pre_tokenize_str(word)[0][0])]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8")
-        part = _PLAIN.fullmatch(text) if self._by_part else None
-        if part and (part[2] or part[1] != part[1].lower()):
-            ids = self[part[1].lower().encode()] + (self[part[2].encode()] if part[2] else b"")
-        else:
-            ids = self._plain(text) if part else self._fresh(text)
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._word(word.decode("utf-8"))
         self[word] = ids
         return ids
 
+    def _word(self, text: str) -> bytes:
+        part = _PLAIN.fullmatch(text) if self._by_part else None
+        if part and (part[2] or part[1] != part[1].lower()):
+            return self[part[1].lower().encode()] + (self[part[2].encode()] if part[2] else b"")
+        return self._plain(text) if part else self._fresh(text)
+
     def encode(self, text: str) -> bytes:
         if not self._by_word:
             return self._fresh(text)
         if len(self) > REMEMBERED_WORDS:
+            self._older = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, text.encode("utf-8").split()))
 
