@@ -15,19 +15,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from math import ceil, log
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.functions.special import beta_inc
 from sparkmine.llm.vectors import as_matrix, packed_vectors
 from sparkmine.operators.components import connected_components, local_roots
 from sparkmine.session import cut_lineage
 
-# Independent codes, filters of each that a vector is expected to pass, and most codewords in a block.
-CODES, FILTERS_PER_CODE = 16, 4
+# Share of the pairs at exactly the least cosine that meet in a filter; closer pairs meet more surely.
+RECALL = 0.9999
+# Fewest and most independent codes, filters of each that a vector is expected to pass, and most codewords in a block.
+CODES, MOST_CODES, FILTERS_PER_CODE = 16, 64, 4
 _CODEWORDS = 1_000
 # Members of a filter that are compared at once.
 _PART = 1_024
@@ -35,7 +37,7 @@ _PART = 1_024
 _GROUP_ROWS = 20_000
 
 
-@lru_cache(maxsize=2 * CODES)
+@lru_cache(maxsize=MOST_CODES)
 def _product_code(seed: int, width: int, blocks: int, words: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """A random rotation, the coordinates of each block and its codewords of length 1/sqrt(blocks)."""
     random = np.random.default_rng(seed)
@@ -45,10 +47,10 @@ def _product_code(seed: int, width: int, blocks: int, words: int) -> tuple[np.nd
     return rotation, parts, [c / np.linalg.norm(c, axis=1, keepdims=True) / np.sqrt(blocks) for c in code]
 
 
-def passed_filters(units: np.ndarray, blocks: int, words: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def passed_filters(units: np.ndarray, blocks: int, words: int, threshold: float, codes: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``units`` and numbers of all filter directions whose inner product exceeds the threshold."""
     rows, numbers = [], []
-    for seed in range(CODES):
+    for seed in range(codes):
         rotation, parts, code = _product_code(seed, units.shape[1], blocks, words)
         rotated = units @ rotation
         scores = [rotated[:, p] @ c.T for p, c in zip(parts, code)]
@@ -63,6 +65,46 @@ def passed_filters(units: np.ndarray, blocks: int, words: int, threshold: float)
     return np.concatenate(rows), np.concatenate(numbers)
 
 
+def cap_threshold(share: float, width: int) -> float:
+    """The inner product with a fixed direction that this share of all unit vectors of a width (2 or more) exceeds."""
+    low, high = -1.0, 1.0
+    for _ in range(60):
+        middle = (low + high) / 2
+        tail = beta_inc((width - 1) / 2, 0.5, 1 - middle**2) / 2
+        low, high = (middle, high) if (tail if middle > 0 else 1 - tail) > share else (low, middle)
+    return low
+
+
+def pairs_at(cosine: float, n: int, width: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors with this cosine, as the rows of two matrices."""
+    a, b = np.random.default_rng(seed).standard_normal((2, n, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, cosine * a + np.sqrt(max(0.0, 1 - cosine**2)) * b
+
+
+def plan_filters(n: int, width: int, least: float) -> tuple[int, int, float, int]:
+    """Blocks, codewords in each, threshold and number of codes for ``n`` vectors, so that ``RECALL`` holds.
+
+    The codes are independent, so their number follows from how often a single
+    one misses a pair at the least cosine, which is tried on random pairs.  If
+    even the most codes are too few, there are fewer and wider filters.
+    """
+    a, b = pairs_at(least, 256, width, seed=0)
+    directions = max(64, n) * FILTERS_PER_CODE / 8  # strangers per filter stay at eight
+    while True:
+        blocks = min(width, max(2, ceil(log(directions) / log(_CODEWORDS))))
+        words = ceil(directions ** (1 / blocks))
+        threshold = cap_threshold(min(1.0, FILTERS_PER_CODE / words**blocks), width)
+        passed = [row * CODES * words**blocks + number for row, number in (passed_filters(x, blocks, words, threshold, CODES) for x in (a, b))]
+        met = len(np.unique(np.intersect1d(*passed) // words**blocks)) / (len(a) * CODES)
+        codes = max(CODES, ceil(log(1 - RECALL) / log(min(max(1 - met, 1e-9), 1 - 1e-9))))
+        if codes <= MOST_CODES or directions <= FILTERS_PER_CODE:
+            return blocks, words, threshold, min(codes, MOST_CODES)
+        directions /= 2
+
+
 def _compare(ids: np.ndarray, units: np.ndarray, filters: np.ndarray, seen: list[np.ndarray], side: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links between members of one filter, each counted only at the first filter that both passed."""
     left, right = (np.flatnonzero(side != 1), np.flatnonzero(side != 0))
@@ -88,16 +130,14 @@ def link_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
     other vectors linked directly and ``component_id`` is the smallest id that
     can be reached over links.  Vectors that are NULL, zero or hold NULL or
     non-finite components link with nothing.  Equal vectors are compared once
-    and count as often as they occur; so do repeated rows.
+    and count as often as they occur; so do repeated rows.  A link at exactly
+    the least cosine is found with probability ``RECALL``.
     """
     usable = cut_lineage(packed_vectors(table, vec_id, vector))
     distinct = cut_lineage(usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
     n, width = distinct.agg(F.count("*"), F.max(F.length("v") / 8)).first()
-    width = int(width or 1)
-    directions = max(64, n) * FILTERS_PER_CODE / 8  # strangers per filter stay at eight
-    blocks = min(width, max(2, ceil(log(directions) / log(_CODEWORDS))))
-    words = ceil(directions ** (1 / blocks))
-    threshold = NormalDist().inv_cdf(1 - min(0.4, FILTERS_PER_CODE / words**blocks)) / np.sqrt(width)
+    width = max(2, int(width or 0))
+    blocks, words, threshold, codes = plan_filters(n, width, least)
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -105,7 +145,7 @@ def link_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
                 pdf = whole.iloc[i: i + 256]
                 units = as_matrix(pdf["v"], width)
                 units = units / np.abs(units).max(axis=1, keepdims=True)
-                row, number = passed_filters(units / np.linalg.norm(units, axis=1, keepdims=True), blocks, words, threshold)
+                row, number = passed_filters(units / np.linalg.norm(units, axis=1, keepdims=True), blocks, words, threshold, codes)
                 order = np.lexsort((number, row))
                 row, number = row[order], number[order]
                 passed = np.split(number, np.searchsorted(row, np.arange(1, len(pdf))))
@@ -120,7 +160,7 @@ def link_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
     low, high = F.least("part", "other"), F.greatest("part", "other")
     side = F.when(low == high, F.lit(2)).otherwise((F.col("part") == high).cast("int"))
     met = met.select("id", "filter", low.alias("low"), high.alias("high"), side.alias("side"))
-    groups = max(1, ceil(n * CODES * FILTERS_PER_CODE / _GROUP_ROWS))
+    groups = max(1, ceil(n * codes * FILTERS_PER_CODE / _GROUP_ROWS))
 
     def verify(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["filter", "low", "high", "id"])

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from sparkmine.llm import chat, embedding_dedup, main_text, nearest
@@ -38,6 +39,24 @@ def test_linked_vectors(spark):
     assert embedding_dedup.link_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+@pytest.mark.parametrize("n", [1_000_000, 2_400_000, 10_000_000])
+def test_links_of_large_tables_meet(n):
+    blocks, words, threshold, codes = embedding_dedup.plan_filters(n, 64, 0.95)
+    pairs = embedding_dedup.pairs_at(0.95, 1500, 64, seed=5)
+    a, b = (set(zip(*(x.tolist() for x in embedding_dedup.passed_filters(p, blocks, words, threshold, codes)))) for p in pairs)
+    assert len({row for row, _ in a & b}) >= 0.999 * 1500
+    assert 0.8 < len(a) / (1500 * codes * embedding_dedup.FILTERS_PER_CODE) < 1.2
+
+
+@pytest.mark.parametrize("width, least", [(1, 0.95), (2, 0.95), (24, 0.3)])
+def test_links_of_narrow_vectors_and_low_cosines(spark, width, least):
+    x = np.random.default_rng(2).standard_normal((300, width))
+    got = {r.vec_id: r.n_links for r in embedding_dedup.link_vectors(table(spark, x), least=least).collect()}
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    wanted = (units @ units.T >= least).sum(axis=1) - 1
+    assert abs(sum(got[i] for i in range(300)) - wanted.sum()) <= 0.001 * wanted.sum()
+
+
 def test_nearest_vectors(spark):
     x = vectors()
     got = nearest.nearest_vectors(table(spark, x), F.col("vec_id") % 20 == 0, k=20).collect()
