@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.words import held, prepare_text_session
+from sparkmine.session import cut_lineage
 
 # Characters of sample text per language, and characters that are parsed side by side.
 SAMPLE_CHARS = 24_000
@@ -121,16 +122,22 @@ class CrossParser:
 
 
 def language_samples(docs: DataFrame, text: str = "text", language: str = "lang", chars: int = SAMPLE_CHARS) -> tuple[tuple[str, str], ...]:
-    """About ``chars`` characters of labelled text per language, from documents in the order of a hash of their text."""
+    """About ``chars`` characters of labelled text per language, from distinct texts in the order of a hash.
+
+    Of each text the first ``chars`` characters count.  Every language that has
+    a labelled text with a letter is in the result.
+    """
     known = docs.select(F.col(language).alias("lang"), F.col(text).alias("text")).filter("lang is not null and text rlike '\\\\p{L}'")
-    known = known.withColumn("order", F.xxhash64("text"))
-    sizes = known.groupBy("lang").agg(F.sum(F.length("text")).alias("total"))
-    # Keep a share of each language that holds several times the characters wanted, then whole texts up to the bound.
-    share = F.pmod("order", F.lit(1 << 30)) <= F.lit(float(1 << 30)) * F.lit(20.0 * chars) / F.col("total") + F.lit(float(1 << 30)) / 1000
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
-    picked = known.join(F.broadcast(sizes), "lang").filter(share).withColumn("so_far", so_far).filter(F.coalesce("so_far", F.lit(0)) < chars)
+    known = known.withColumn("text", F.substring("text", 1, chars)).withColumn("order", F.xxhash64("text"))
+    distinct = cut_lineage(known.groupBy("lang", "order").agg(F.max(F.length("text")).alias("size")))
+    sizes = distinct.groupBy("lang").agg(F.sum("size").alias("total"), F.min("order").alias("first"))
+    # Keep the first text and a share of each language that holds several times the characters wanted, then whole texts up to the bound.
+    share = (F.pmod("order", F.lit(1 << 52)) <= F.lit(float(1 << 52)) * F.lit(20.0 * chars) / F.col("total")) | (F.col("order") == F.col("first"))
+    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("order").rowsBetween(Window.unboundedPreceding, -1))
+    chosen = distinct.join(F.broadcast(sizes), "lang").filter(share).withColumn("so_far", so_far).filter(F.coalesce("so_far", F.lit(0)) < chars)
+    picked = known.join(F.broadcast(chosen.select("lang", "order")), ["lang", "order"]).groupBy("lang", "order").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
-    for row in picked.select("lang", "order", F.substring("text", 1, chars).alias("text")).orderBy("lang", "order", "text").collect():
+    for row in picked.orderBy("lang", "order").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return tuple((name, " ".join(parts)[: 2 * chars]) for name, parts in sorted(texts.items()))
 

@@ -154,6 +154,17 @@ def test_languages(spark, docs):
     assert language.with_language(docs, ()).filter("lang_pred != 'und'").count() == 0
 
 
+def test_samples_hold_every_language(spark):
+    # Made-up texts: eight languages of twenty long texts, one with a single very long text, and one of copies.
+    word = lambda lang, i: "abcdefghij"[lang] * 3 + "klmnopqrstuvwxyz"[i % 16] * (1 + i // 16)
+    rows = [(f"l{lang}", f"{word(lang, i)} " * 2_000) for lang in range(8) for i in range(20)]
+    rows += [("one", "short"), ("one", "very long " * 50_000)] + [("same", "copied")] * 500 + [("same", f"own {i}") for i in range(5)]
+    samples = dict(language.language_samples(spark.createDataFrame(rows, "lang string, text string"), chars=100))
+    assert sorted(samples) == [f"l{lang}" for lang in range(8)] + ["one", "same"]
+    assert all(len(text) >= 100 for name, text in samples.items() if name[0] == "l")
+    assert samples["same"].count("copied") == 1 and all(f"own {i}" in samples["same"] for i in range(5))
+
+
 def test_longest_matches():
     parser = language.CrossParser((("x", "abcab"),))
     # "abca" | "ca" | "b": each phrase is the longest run that the sample holds.
