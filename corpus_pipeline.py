@@ -23,10 +23,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near-duplicates, once if its row is repeated."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of every group of near-duplicates: the one with the smallest id, where a missing id comes last.
+
+    Of documents with the same id a hash decides, so ids need not be unique.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.xxhash64("text").alias("text"), F.xxhash64(*docs.columns).alias("row"))
+    placed = docs.withColumn("_place", place)
+    groups = simhash.near_duplicate_groups(placed, doc_id="_place", shingle_words=4, max_bits=4)
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_place")).distinct()
+    return placed.join(kept, "_place", "left_semi").dropDuplicates(["_place"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
