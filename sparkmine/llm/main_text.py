@@ -30,7 +30,10 @@ from sparkmine.llm.words import prepare_text_session
 SAMPLE_PAGES, LAYOUTS = 300, 3
 TREES, DEPTH, BINS = 40, 4, 32
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|object|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# A self-closing tag is empty; comments and elements of plain text that are never closed run on to the end of the page.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(?:script|style|textarea|title|template|noscript|iframe|svg|object|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+# Elements that are left out with all they hold, if they are closed.
+_LEFT_OUT = {t: re.compile(rf"</{t}\s*>", re.I) for t in "template noscript iframe svg object select".split()}
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr input".split())
@@ -73,8 +76,8 @@ def parse(page: str | None) -> list[_Node]:
             nodes.append(_Node("#text", top, nodes[top].depth + 1, text=run, linked=min(linked, len(run)), chars=len(run)))
         linked = 0
 
-    at, page = 0, page or ""
-    for m in _TOKEN.finditer(page):
+    at, page, unclosed = 0, page or "", set()
+    while m := _TOKEN.search(page, at):
         if m.start() > at:
             piece = page[at: m.start()]
             text.append(piece)
@@ -84,6 +87,13 @@ def parse(page: str | None) -> list[_Node]:
         if not m[3]:
             continue
         tag = m[3].lower()
+        if tag in _LEFT_OUT:
+            if not m[2] and tag not in unclosed:
+                if end := _LEFT_OUT[tag].search(page, at):
+                    at = end.end()
+                else:
+                    unclosed.add(tag)
+            continue
         if tag in _INLINE:
             if tag == "a":
                 inline[:] = [] if m[2] else ["a"]

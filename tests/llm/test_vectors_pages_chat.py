@@ -89,6 +89,17 @@ def test_main_text(spark):
     assert main_text.main_text(pages.limit(0), main_text.fit_main_text(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize("tag, kept", [
+    ('<svg viewBox="0 0 1 1"/>', True), ("<svg/>", True), ("<object data='x>y'>", True), ("<select>", True), ("<SVG><title>t</title></SVG>", True),
+    ("<script>", False), ("<style>", False), ("<!-- ", False),
+])
+def test_what_hides_the_rest_of_a_page(tag, kept):
+    runs = [n.text for n in main_text.parse(f"<p>before</p>{tag}<p>after</p>") if n.tag == "#text"]
+    assert runs == ["before", "after"][: 1 + kept]
+    closed = [n.text for n in main_text.parse("<p>a<svg><text>b</text></svg>c</p><svg/><object><p>d</p></object><p>e</p>") if n.tag == "#text"]
+    assert closed == ["ac", "e"]
+
+
 def test_chat_with_tool_calls(spark):
     # Made-up calls: b needs a; x and y need each other; d has broken arguments.
     schemas = spark.createDataFrame([("add", "a", "number", True), ("add", "b", "number", True), ("find", "text", "string", True)], "tool string, parameter string, type string, required boolean")
