@@ -296,6 +296,11 @@ def _truth(nodes: list[_Node]) -> np.ndarray:
     return holds
 
 
+def hash_bound(share: float) -> int:
+    """The 64-bit hash that this share of all hashes does not exceed."""
+    return min(2**63 - 1, int(share * 2**64) - 2**63)
+
+
 def fit_main_text(pages: DataFrame, page: str = "html") -> Trees:
     """Trees fitted on at most about ``SAMPLE_PAGES`` pages with an article or main element, chosen by a hash.
 
@@ -304,7 +309,7 @@ def fit_main_text(pages: DataFrame, page: str = "html") -> Trees:
     """
     marked = pages.select(F.col(page).alias("page")).filter(F.col("page").rlike("(?i)<(article|main)[ >]"))
     share = SAMPLE_PAGES / max(1, marked.count())
-    chosen = marked.filter(F.pmod(F.xxhash64("page"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, share))).collect()
+    chosen = marked.filter(F.xxhash64("page") <= F.lit(hash_bound(min(1.0, share)))).collect()
     trees = [parse(p) for p in _layouts(sorted(r["page"] for r in chosen))]
     if not trees:
         trees = [parse('<div data-truth><p>text</p></div><nav><a href="#">menu</a></nav>')]

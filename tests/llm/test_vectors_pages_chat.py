@@ -100,6 +100,11 @@ def test_what_hides_the_rest_of_a_page(tag, kept):
     assert closed == ["ac", "e"]
 
 
+def test_share_of_very_many_pages_is_not_zero():
+    for pages in (300, 10**6, 10**9, 10**12):
+        assert (main_text.hash_bound(300 / pages) + 2**63) / 2**64 * pages == pytest.approx(300)
+
+
 def test_chat_with_tool_calls(spark):
     # Made-up calls: b needs a; x and y need each other; d has broken arguments.
     schemas = spark.createDataFrame([("add", "a", "number", True), ("add", "b", "number", True), ("find", "text", "string", True)], "tool string, parameter string, type string, required boolean")
