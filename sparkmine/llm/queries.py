@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import embedding_dedup, language, main_text, mixing, nearest, packing, passages, simhash, toxicity
+from sparkmine.llm import divergence, embedding_dedup, language, lexical, main_text, mixing, nearest, packing, passages, pivots, simhash, toxicity
 from sparkmine.sources.tables import read_table
 
 
@@ -80,3 +80,18 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page without menus, adverts, notices and comments."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.main_text(pages, main_text.fit_main_text(pages)).drop("html").withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_word_use(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source's word use lies from the other sources of its language, and the terms that mark it."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"), least_docs=3, top_terms=200)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match the words of every benchmark item best."""
+    return lexical.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def largest_embedding_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors with the largest inner product in steps of 1/256, for every fiftieth embedding."""
+    return pivots.largest_products(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, scale=256, k=5)
