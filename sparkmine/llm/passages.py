@@ -181,6 +181,8 @@ def remove_repeated_passages(docs: DataFrame, doc_id: str = "doc_id", text: str
     def without_windows(texts: pd.Series, starts: pd.Series) -> pd.Series:
         return pd.Series([None if s is None else _kept_words(t, s, window) for t, s in zip(texts, starts)], dtype=object)
 
+    # Else a later filter on the number of words left would run the function a second time, in workers of its own.
+    without_windows = without_windows.asNondeterministic()
     digest = F.md5(F.col(text))
     texts = docs.select(digest.alias("digest"), F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("text is not null and doc_id is not null")
     profiles = texts.select("digest", "doc_id", representatives("text").alias("keys"))

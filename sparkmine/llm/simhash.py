@@ -170,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     a doc_id get the group of their fingerprint.
     """
     rows = cut_lineage(with_fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), shingle_words=shingle_words).select("doc_id", "fingerprint"))
-    groups = connected_components(link_fingerprints(rows, "fingerprint", max_bits), "a", "b")
+    # Written out first, so that no task keeps the workers of two Python steps at once.
+    groups = connected_components(cut_lineage(link_fingerprints(rows, "fingerprint", max_bits)), "a", "b")
     least = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     grouped = least.join(groups, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
     named = cut_lineage(grouped.join(grouped.groupBy("component").agg(F.min("least").alias("component_id")), "component").select("fingerprint", "component_id"))
