@@ -9,6 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ordered import ordered_scan
+from sparkmine.session import broadcast_if_small
+
+
+def with_group_values(df: DataFrame, values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``df`` with the one row (or few) that ``values`` holds for each group.
+
+    The small side goes to the rows instead of both being shuffled by group:
+    after such a shuffle a later aggregate would leave a whole group, however
+    large, in one task.
+    """
+    return df.join(broadcast_if_small(values), on=list(by)) if by else df.crossJoin(values)
 
 
 def stable_moments(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -20,7 +31,7 @@ def stable_moments(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """
     by = list(by)
     shift = df.groupBy(*by).agg(F.avg(value).alias("_k"))
-    joined = df.join(shift, on=by, how="inner") if by else df.crossJoin(shift)
+    joined = with_group_values(df, shift, by)
     y = F.col(value) - F.col("_k")
     agg = joined.groupBy(*by).agg(
         F.count(value).alias("n"),
@@ -67,7 +78,7 @@ def exact_quantiles(
         F.least(F.floor(h) + 2, F.col("_n")).cast("double").alias("_hi"),
         (h - F.floor(h)).alias("_frac"),
     )
-    joined = ranked.join(targets, on=by, how="inner") if by else ranked.crossJoin(targets)
+    joined = with_group_values(ranked, targets, by)
     prev = F.col("cum__w") - F.col("_w")
     covers_lo = (prev < F.col("_lo")) & (F.col("_lo") <= F.col("cum__w"))
     covers_hi = (prev < F.col("_hi")) & (F.col("_hi") <= F.col("cum__w"))
@@ -88,7 +99,7 @@ def equal_width_histogram(df: DataFrame, by: Sequence[str], value: str, bins: in
     by = list(by)
     vals = df.filter(F.col(value).isNotNull() & ~F.isnan(value))
     rng = vals.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"), F.count(value).alias("_n"))
-    j = vals.join(rng, on=by, how="inner") if by else vals.crossJoin(rng)
+    j = with_group_values(vals, rng, by)
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     raw = F.floor((F.col(value) - F.col("_lo")) / width).cast("int") + 1
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(raw, F.lit(bins)))
@@ -121,7 +132,7 @@ def gaussian_kde(df: DataFrame, by: Sequence[str], value: str, points: int = 50)
     sd = F.sqrt(F.col("m2") / (F.col("n") - 1))
     par = par.filter(F.col("n") >= 2).withColumn("_s", sd).filter(F.col("_s") > 0)
     par = par.withColumn("_h", F.lit(1.06) * F.col("_s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    j = vals.join(par.select(*by, "_lo", "_hi", "_h"), on=by, how="inner") if by else vals.crossJoin(par)
+    j = with_group_values(vals, par.select(*by, "_lo", "_hi", "_h"), by)
     j = j.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
     x = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / F.lit(float(points - 1))
     z = (x - F.col(value)) / F.col("_h")

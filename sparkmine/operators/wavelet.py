@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.operators.ordered import ordered_scan
+from sparkmine.operators.stats import with_group_values
 from sparkmine.session import prepare_session, written
 
 # Levels that one pass transforms.
@@ -34,7 +35,7 @@ def haar_coefficients(df: DataFrame, series: str, order: Sequence[str], value: s
     placed = ordered_scan(df.select(series, *order, value, F.lit(1.0).alias("_one")), [series], order, sums=["_one"])
     placed = written(placed.select(F.col(series).alias("series"), (F.col("cum__one") - 1).cast("long").alias("place"), F.col(value).cast("double").alias("value")), "series")
     sizes = placed.groupBy("series").agg(F.count("*").alias("n"))
-    rows = placed.join(sizes, "series")
+    rows = with_group_values(placed, sizes, ["series"])
     longest = sizes.agg(F.max("n")).first()[0] or 1
     kind = df.schema[series].dataType.simpleString()
 
