@@ -149,7 +149,7 @@ def largest_products(table: DataFrame, is_query: Column, scale: float = 256, k:
     candidates = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"), F.lit(False).alias("is_query"), "vec_id", "v")
     queries = vectors.withColumnRenamed("vec_id", vec_id).filter(is_query).withColumnRenamed(vec_id, "vec_id")
     queries = queries.select(F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), F.lit(True).alias("is_query"), "vec_id", "v")
-    dealt = candidates.unionByName(queries).repartition(blocks, "block").sortWithinPartitions("block", "is_query")
+    dealt = candidates.unionByName(queries).repartitionById(blocks, "block").sortWithinPartitions("block", "is_query")
     found = dealt.mapInPandas(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
