@@ -191,11 +191,11 @@ MODEL_CONFUSION_SQL = (
     "u AS (SELECT model, count(*) FILTER (WHERE predicted IS NULL) AS unclassified FROM p GROUP BY model), "
     "k AS (SELECT * FROM p WHERE predicted IS NOT NULL), "
     "cls AS (SELECT unnest(['good', 'bad']) AS class_value), "
-    "per AS (SELECT model, class_value, "
+    "per AS (SELECT u.model, class_value, "
     "count(*) FILTER (WHERE actual = class_value AND predicted = class_value) AS tp, "
     "count(*) FILTER (WHERE actual <> class_value AND predicted = class_value) AS fp, "
     "count(*) FILTER (WHERE actual = class_value AND predicted <> class_value) AS fn, "
-    "count(*) FILTER (WHERE actual <> class_value AND predicted <> class_value) AS tn FROM k, cls GROUP BY model, class_value), "
+    "count(*) FILTER (WHERE actual <> class_value AND predicted <> class_value) AS tn FROM u CROSS JOIN cls LEFT JOIN k ON k.model = u.model GROUP BY u.model, class_value), "
     "acc AS (SELECT model, count(*) AS n, count(*) FILTER (WHERE actual = predicted) AS c FROM k GROUP BY model), "
     "ma AS (SELECT model, actual AS v, count(*) AS a FROM k GROUP BY ALL), mp AS (SELECT model, predicted AS v, count(*) AS q FROM k GROUP BY ALL), "
     "pe AS (SELECT ma.model, sum(a * q / (n * n)) AS pe FROM ma JOIN mp USING (model, v) JOIN acc USING (model) GROUP BY ma.model), "
@@ -204,7 +204,7 @@ MODEL_CONFUSION_SQL = (
     "SELECT model, class_value, CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, "
     "CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall, "
     "CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) END AS f_measure, CASE WHEN fp + tn > 0 THEN fp / (fp + tn) END AS fp_rate, "
-    "accuracy, kappa, CAST(unclassified AS BIGINT) AS unclassified FROM per JOIN m USING (model) JOIN u USING (model)"
+    "accuracy, kappa, CAST(unclassified AS BIGINT) AS unclassified FROM per LEFT JOIN m USING (model) JOIN u USING (model)"
 )
 
 BEST_F_THRESHOLD_SQL = (

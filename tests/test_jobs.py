@@ -5,6 +5,7 @@ from itertools import combinations
 
 from sparkmine.plans import cases, foods, predictions
 from sparkmine.sources import arff
+from sparkmine.sources.tables import CASE_NOMINAL
 
 
 def test_relation_rows_with_quotes_escapes_and_sparse_fields(spark):
@@ -50,3 +51,18 @@ def test_class_rules_against_counting(spark, sf_small):
     got = {(tuple(r.antecedent), r.outcome): (r.support, r.confidence, r.lift) for r in cases.class_association_rules(spark, sf_small).collect()}
     assert got.keys() == wanted.keys() and len(got) > 10
     assert all(abs(a - b) < 1e-9 for k in got for a, b in zip(got[k], wanted[k]))
+
+
+def test_a_model_without_predictions_is_listed(spark, tmp_path):
+    rows = [("a", "good", "good"), ("a", "bad", "good"), ("idle", "good", None)]
+    spark.createDataFrame(rows, "model string, actual string, predicted string").write.parquet(f"{tmp_path}/predictions.parquet")
+    got = {(r.model, r.class_value): r for r in predictions.classification_metrics(spark, str(tmp_path)).collect()}
+    assert len(got) == 4 and got["a", "good"].tp == 1 and got["a", "good"].accuracy == 0.5
+    idle = got["idle", "good"]
+    assert (idle.tp, idle.fp, idle.fn, idle.precision, idle.accuracy, idle.unclassified) == (0, 0, 0, None, None, 1)
+
+
+def test_exported_relation_declares_every_nominal_domain(spark, sf_small):
+    lines = {r.value for r in arff.arff_export(spark, sf_small).collect()}
+    declared = {name: next(x for x in lines if x.lower().startswith(f"@attribute '{name}' ")) for name in CASE_NOMINAL}
+    assert all("{" in line for line in declared.values()), declared
