@@ -2,16 +2,20 @@
 
 Vectors are projected on random lines, one sorted array per line.  Around a
 query's own place on each line a window opens; a vector that falls into the
-windows of more lines than a threshold is a candidate, and candidates are
-verified exactly.  If a query has too few, its windows widen ("virtual
-rehashing": the arrays stay as they are).  For the largest inner product, one
-more coordinate brings all vectors to the same length, which turns the largest
-inner product into the smallest distance.
+windows of enough lines is a candidate, and candidates are verified exactly.
+The windows widen ("virtual rehashing": the arrays stay as they are) until they
+are so wide that any vector nearer than the ``k``-th verified one would have
+become a candidate with the stated chance.  The recall therefore depends
+neither on the size of the table nor on how it is cut into blocks.  For the
+largest inner product, one more coordinate brings all vectors to the same
+length, which turns the largest inner product into the smallest distance.
 """
 
 from __future__ import annotations
 
-from math import ceil
+from collections.abc import Generator
+from math import ceil, comb
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -22,32 +26,44 @@ from sparkmine.llm.vectors import as_matrix, packed_vectors
 from sparkmine.session import cut_lineage
 
 LINES = 96
-# Share of the lines on which a candidate must collide, and share of a block's vectors that must be candidates before windows stop widening.
-COLLISIONS, CANDIDATES = 0.8, 0.10
+# Lines on which a candidate must collide, and the chance that a neighbour at the last distance returned does.
+COLLISIONS, RECALL = 77, 0.98
 # Vectors and queries that meet in one task.
-BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 1_024
-
-
-def _candidates(lines: np.ndarray, queries: np.ndarray, wanted: int):
-    """For every query, the places of the vectors that collide with it on enough lines."""
-    n, needed = len(lines), ceil(COLLISIONS * lines.shape[1])
-    order = np.argsort(lines, axis=0).T.copy()
-    arrays = np.sort(lines, axis=0).T.copy()
-    sample = lines[:: max(1, n // 64)]
-    width = float(np.quantile(np.abs(sample[:, None, :] - queries[None, :64, :]), 0.7)) or 1e-9
-    for query in queries:
-        reach = width
+BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 8_192
+
+
+def window_reach(recall: float = RECALL) -> float:
+    """Half the width of a window, in distances, at which a vector collides on enough lines with a chance of ``recall``.
+
+    The difference of two projections is normal, with the distance as its deviation.
+    """
+    for share in np.arange(0.5, 1, 0.001).tolist():
+        if sum(comb(LINES, i) * share**i * (1 - share) ** (LINES - i) for i in range(COLLISIONS, LINES + 1)) >= recall:
+            return NormalDist().inv_cdf((1 + share) / 2)
+    raise ValueError(f"no window finds neighbours with a chance of {recall}")
+
+
+class _Windows:
+    """The sorted arrays of all lines, and how often each vector lies in the windows around a query."""
+
+    def __init__(self, lines: np.ndarray):
+        self.order = np.argsort(lines, axis=0).T.astype(np.int32)
+        self.places = np.sort(lines, axis=0).T.copy()
+
+    def widen(self, query: np.ndarray) -> Generator[np.ndarray, float, None]:
+        """Send a reach, get the vectors that collide on enough lines; only what a window gains is counted."""
+        hits, n = np.zeros(self.order.shape[1], dtype=np.int64), self.order.shape[1]
+        windows = [(int(p.searchsorted(q)),) * 2 for p, q in zip(self.places, query)]
+        reach = yield np.empty(0, dtype=np.int64)
         while True:
-            missed = []
-            for line, ids, q in zip(arrays, order, query.tolist()):
-                low, high = line.searchsorted((q - reach, q + reach))
-                missed += [ids[:low], ids[high:]]
-            outside = np.bincount(np.concatenate(missed), minlength=n)
-            found = np.flatnonzero(outside <= lines.shape[1] - needed)
-            if len(found) >= wanted:
-                yield found
-                break
-            reach *= 1.15
+            gained = []
+            for line, (q, (low, high)) in enumerate(zip(query.tolist(), windows)):
+                start, end = self.places[line].searchsorted((q - reach, q + reach)).tolist()
+                start, end = min(start, low), max(end, high)
+                gained += [self.order[line, start:low], self.order[line, high:end]]
+                windows[line] = start, end
+            hits += np.bincount(np.concatenate(gained), minlength=n)
+            reach = yield np.flatnonzero(hits >= COLLISIONS)
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: str = "embedding", k: int = 20) -> DataFrame:
@@ -62,30 +78,43 @@ def nearest_vectors(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
     packed = packed_vectors(table, vec_id, vector).groupBy("vec_id").agg(F.min("v").alias("v"))
     packed = cut_lineage(packed)
     queries = packed.join(table.filter(is_query).select(F.col(vec_id).cast("long").alias("vec_id")).distinct(), "vec_id", "left_semi")
-    n, width = packed.agg(F.count("*"), F.max(F.length("v") / 8)).first()
-    n_queries, width = queries.count(), int(width or 1)
 
     @F.pandas_udf("double")
-    def largest(v: pd.Series) -> float:
-        return float(max((np.linalg.norm(np.frombuffer(x, np.float64)) for x in v), default=0.0))
+    def length(v: pd.Series) -> pd.Series:
+        return pd.Series([float(np.linalg.norm(np.frombuffer(x, np.float64))) for x in v], dtype=float)
 
-    longest = float((packed.select(largest("v")).first() or [1.0])[0] or 1.0)
+    n, width, longest = packed.agg(F.count("*"), F.max(F.length("v") / 8), F.max(length("v"))).first()
+    n_queries, width, longest, wide = queries.count(), int(width or 1), longest or 1.0, window_reach()
     blocks, query_blocks = ceil(max(1, n) / BLOCK_VECTORS), ceil(max(1, n_queries) / BLOCK_QUERIES)
 
     def search(vectors: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(vectors) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype({"query_id": "int64", "vec_id": "int64"})
-        vectors = vectors.sort_values("vec_id")
+        vectors, asked = vectors.sort_values("vec_id"), asked.sort_values("query_id")
         ids, x, q = vectors["vec_id"].to_numpy(), as_matrix(vectors["v"], width), as_matrix(asked["query"], width)
         directions = np.random.default_rng(5).standard_normal((width + 1, LINES))
         level = np.sqrt(np.clip(1 - np.square(x / longest).sum(axis=1), 0, None))
-        lines = (x / longest) @ directions[:-1] + level[:, None] * directions[-1]
-        q_lines = (q / np.linalg.norm(q, axis=1, keepdims=True)) @ directions[:-1]
-        out, wanted = [], min(len(ids), k + 1 + ceil(CANDIDATES * len(ids)))
-        for query_id, vector, found in zip(asked["query_id"].tolist(), q, _candidates(lines, q_lines, wanted)):
-            found = found[ids[found] != query_id]
-            score = np.einsum("ij,j->i", x[found], vector)
-            best = np.lexsort((ids[found], -score))[:k]
+        windows = _Windows((x / longest) @ directions[:-1] + level[:, None] * directions[-1])
+        lengths = np.linalg.norm(q, axis=1)
+        q_lines = (q / lengths[:, None]) @ directions[:-1]
+        out, start = [], 0.5
+        for query_id, vector, size, place in zip(asked["query_id"].tolist(), q, lengths.tolist(), q_lines):
+            others = len(ids) - int(np.isin(query_id, ids))
+            search_windows, reach = windows.widen(place), start
+            next(search_windows)
+            while True:
+                found = search_windows.send(reach)
+                found = found[ids[found] != query_id]
+                if len(found) >= min(k, others):
+                    score = np.einsum("ij,j->i", x[found], vector)
+                    best = np.lexsort((ids[found], -score))[:k]
+                    last = float(score[best[-1]]) if len(best) else 0.0
+                    needed = wide * np.sqrt(max(0.0, 2 - 2 * last / (longest * size)))
+                    if reach >= needed or len(found) == others:
+                        break
+                    reach, start = needed, 0.9 * reach
+                else:
+                    reach *= 1.1
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": score[best]}))
         return pd.concat(out)
 
