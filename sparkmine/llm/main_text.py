@@ -269,13 +269,32 @@ def _layouts(pages: list[str]) -> list[str]:
             pick(f"<footer>{line}</footer>", f'<footer><p>{line}</p>{links(words)}</footer>', f'<div class="{pick("footer", "copyright")}"><p>{line}</p></div>'),
         ]
 
+    def article(main: list[tuple[str, str]]) -> str:
+        """The blocks of an article under their own tags, some of them set as code, tables, lists, quotes or figures."""
+        out = []
+        for text, tag in main:
+            bits = text.split()
+            some = lambda n: " ".join(bits[(at := random.integers(len(bits))): at + random.integers(1, n + 1)])
+            block = f"<{tag}>{text}</{tag}>" if tag not in _HOLDERS else f"<p>{text}</p>"
+            out.append(f"<ul>{block}</ul>" if tag == "li" else block)
+            if random.random() < 0.35:
+                rows = ["".join(f"<td>{some(4)}</td>" for _ in range(random.integers(1, 5))) for _ in range(random.integers(1, 6))]
+                items = "".join(f"<li>{some(12)}</li>" for _ in range(random.integers(1, 6)))
+                out.append(pick(
+                    f"<pre>{some(40)}</pre>", f"<pre><code>{some(5)}</code></pre>", f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>",
+                    f"<table><tbody><tr>{rows[0].replace('td>', 'th>')}</tr><tr>{'</tr><tr>'.join(rows)}</tr></tbody></table>",
+                    f"<ul>{items}</ul>", f"<ol>{items}</ol>", f"<blockquote><p>{some(20)}</p></blockquote>", f"<blockquote>{some(20)}</blockquote>",
+                    f"<figure><figcaption>{some(12)}</figcaption></figure>", f"<dl><dt>{some(3)}</dt><dd>{some(12)}</dd></dl>",
+                ))
+        return "".join(out)
+
     out = []
     for main, words in parts:
         for _ in range(LAYOUTS):
             around = [b for b in other(words) if random.random() < 0.6]
             cut = random.integers(len(around) + 1) if around else 0
             tag, name = pick("article", "main", "div", "section", "div"), pick("", "content", "post", "entry-content", "x1", "article-body", "story", "col")
-            body = "".join(f"<{t}>{text}</{t}>" for text, t in ((text, t if t in ("p", "h1", "h2", "h3", "li", "blockquote") else "p") for text, t in main))
+            body = article(main)
             if random.random() < 0.3:  # blocks without main text inside the article
                 inner = other(words)
                 body = body.replace("</p>", "</p>" + inner[random.integers(1, 5)], 1)
@@ -302,14 +321,15 @@ def hash_bound(share: float) -> int:
 
 
 def fit_main_text(pages: DataFrame, page: str = "html") -> Trees:
-    """Trees fitted on at most about ``SAMPLE_PAGES`` pages with an article or main element, chosen by a hash.
+    """Trees fitted on at most about ``SAMPLE_PAGES`` pages with an article or main element, chosen by a hash; repeated pages count once.
 
     If the table has no such page, the model keeps all text outside menus,
     footers and the like.
     """
     marked = pages.select(F.col(page).alias("page")).filter(F.col("page").rlike("(?i)<(article|main)[ >]"))
-    share = SAMPLE_PAGES / max(1, marked.count())
-    chosen = marked.filter(F.xxhash64("page") <= F.lit(hash_bound(min(1.0, share)))).collect()
+    marked = marked.withColumn("hash", F.xxhash64("page"))
+    share = SAMPLE_PAGES / max(1, marked.select("hash").distinct().count())
+    chosen = marked.filter(F.col("hash") <= F.lit(hash_bound(min(1.0, share)))).dropDuplicates(["hash"]).collect()
     trees = [parse(p) for p in _layouts(sorted(r["page"] for r in chosen))]
     if not trees:
         trees = [parse('<div data-truth><p>text</p></div><nav><a href="#">menu</a></nav>')]
@@ -320,7 +340,9 @@ def main_text(pages: DataFrame, trees: Trees, page: str = "html", name: str = "t
     """``pages`` with the main text of ``page`` as ``name``: blocks in page order, joined by an empty line.
 
     Character references are decoded and white space within a block becomes one
-    space.  NULL and empty pages, and pages without main text, give "".
+    space.  Code, cells of tables and items of lists are blocks like any other.
+    NULL and empty pages, and pages without main text, give "".  Every row is
+    kept, repeated ones too; a column already called ``name`` is replaced.
     """
     prepare_text_session(pages.sparkSession)
 

@@ -71,6 +71,17 @@ def test_nearest_vectors(spark):
     assert nearest.nearest_vectors(few.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+@pytest.mark.parametrize("n, width, block", [(300, 64, 16_384), (4_000, 64, 16_384), (4_000, 8, 500)])
+def test_recall_does_not_depend_on_the_size(spark, monkeypatch, n, width, block):
+    monkeypatch.setattr(nearest, "BLOCK_VECTORS", block)
+    x = np.random.default_rng(4).standard_normal((n, width))
+    got = nearest.nearest_vectors(table(spark, x), F.col("vec_id") % 50 == 0, k=20).collect()
+    scores = x @ x.T
+    np.fill_diagonal(scores, -np.inf)
+    wanted = {(q, int(i)) for q in range(0, n, 50) for i in np.argsort(-scores[q], kind="stable")[:20]}
+    assert len({(r.query_id, r.vec_id) for r in got} & wanted) >= 0.95 * len(wanted)
+
+
 def page(i):
     body = "".join(f"<p>Sentence {i} {k} of the story says that {'many words ' * (3 + k)}follow &amp; end.</p>" for k in range(4))
     return f'<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav><div class="ad">Buy this now.</div><article><h1>Story {i}</h1>{body}</article><footer>&copy; site {i}</footer></body></html>'
@@ -89,6 +100,26 @@ def test_main_text(spark):
     assert main_text.main_text(pages.limit(0), main_text.fit_main_text(pages.limit(0))).count() == 0
 
 
+MENU = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a href="/c">Contact</a></li></ul>'
+LAYOUTS = {
+    "article": '<nav>{menu}</nav><article><h1>{0}</h1>{1}</article><footer>Site 2024</footer>',
+    "classes": '<div class="navbar">{menu}</div><div class="entry-content"><h2>{0}</h2>{1}</div><div class="footer">Site 2024</div>',
+    "main with sidebar": '<header>{menu}</header><main><h1>{0}</h1>{1}</main><aside class="sidebar"><h3>Related</h3>{menu}</aside>',
+    "nested": '<div id="wrapper"><div id="menu">{menu}</div><div><div class="post"><section><h1>{0}</h1>{1}</section></div></div></div><footer><p>Site 2024</p></footer>',
+    "comments": '<nav>{menu}</nav><section class="story"><h1>{0}</h1>{1}</section><section class="comments"><p>I do not agree with any of this.</p></section>',
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_code_tables_and_lists_are_main_text(spark, layout):
+    first, last = "The function below adds two numbers, and the table after it lists what it returns.", "That is all that there is to say about it, and readers can try it on their own."
+    body = f"<p>{first}</p><pre><code>x = 1\n  y = f(x)</code></pre><table><tr><th>In</th><th>Out</th></tr><tr><td>one</td><td>2</td></tr></table><ul><li>It is short.</li><li>It is fast.</li></ul><blockquote><p>Simple things last longer.</p></blockquote><p>{last}</p>"
+    rows = [(i, page(i)) for i in range(80)] + [(100, f"<html><body>{LAYOUTS[layout].format('Adding numbers', body, menu=MENU)}</body></html>")]
+    pages = spark.createDataFrame(rows, "page_id long, html string")
+    got = main_text.main_text(pages.filter("page_id = 100"), main_text.fit_main_text(pages)).first().text
+    assert got.split("\n\n") == ["Adding numbers", first, "x = 1 y = f(x)", "In", "Out", "one", "2", "It is short.", "It is fast.", "Simple things last longer.", last]
+
+
 @pytest.mark.parametrize("tag, kept", [
     ('<svg viewBox="0 0 1 1"/>', True), ("<svg/>", True), ("<object data='x>y'>", True), ("<select>", True), ("<SVG><title>t</title></SVG>", True),
     ("<script>", False), ("<style>", False), ("<!-- ", False),
