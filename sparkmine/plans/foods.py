@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import uniform
+from sparkmine.functions.columns import nan_to_null, uniform
 from sparkmine.operators.components import connected_components
 from sparkmine.operators.cluster import (
     adjusted_rand_index,
@@ -24,6 +24,7 @@ from sparkmine.operators.cluster import (
     nearest,
 )
 from sparkmine.operators.neighbors import knn_join, radius_join
+from sparkmine.operators.local_regression import local_estimates
 from sparkmine.operators.prepare import column_stats, standardize
 from sparkmine.session import cut_lineage
 from sparkmine.sources.tables import FOOD_NUTRIENTS, foods
@@ -375,3 +376,10 @@ def one_vs_rest(spark: SparkSession, folder: str) -> DataFrame:
     train = z.filter(F.col("category").isNotNull())
     model = one_vs_rest_fit(train, Z_ALL, "category")
     return model.transform(z).select("food_id", "predicted", "confidence")
+
+
+def food_iron_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Iron of every food as expected from the 50 foods most like it, which also fills missing values."""
+    z = standardized_foods(spark, folder, ["energy", "protein", "fat", "calcium"]).withColumn("iron", nan_to_null("iron"))
+    found = local_estimates(z, "food_id", [f"z_{c}" for c in ("energy", "protein", "fat", "calcium")], "iron", k=50)
+    return z.select("food_id", "iron").join(found, "food_id").withColumn("filled", F.coalesce("iron", "estimate"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import uniform
+from sparkmine.operators.bags import item_scores
 from sparkmine.operators.evaluate import auc, binary_summary
 from sparkmine.operators.ordered import ordered_scan
 from sparkmine.session import cut_lineage
@@ -251,3 +252,21 @@ def lsa_note_scores(spark: SparkSession, folder: str, rank: int = 20) -> DataFra
         [(t, j + 1, float(vecs[i, j])) for j in range(vecs.shape[1]) for i, t in enumerate(terms)], "token string, dimension int, loading double"
     )
     return vec.join(load, "token").groupBy("note_id", "dimension").agg(F.sum(F.col("tfidf") * F.col("loading")).alias("score"))
+
+
+def note_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """``note_id, label, sentence, text``: the parts of every note between full stops, question and exclamation marks.
+
+    Parts without a letter are dropped; the others are numbered from 1.
+    """
+    parts = F.filter(F.split("body", "[.!?]"), lambda part: part.rlike(r"\p{L}"))
+    found = read_table(spark, folder, "notes").select("note_id", "label", F.posexplode(parts).alias("sentence", "text"))
+    return found.withColumns({"sentence": F.col("sentence") + 1, "text": F.regexp_replace("text", r"(?U)^[\s ]+|[\s ]+$", "")})
+
+
+def topic_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each sentence carries the topic, learned from labels of whole notes, and the mean of each note."""
+    sentences = note_sentences(spark, folder).withColumn("words", letter_tokens(F.col("text")))
+    scored = item_scores(sentences, "note_id", "sentence", "words", "label")
+    means = scored.groupBy("note_id").agg(F.avg("score").alias("note_score"))
+    return scored.join(means, "note_id").select("note_id", "sentence", "text", "score", "note_score")
