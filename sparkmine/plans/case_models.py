@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import uniform
 from sparkmine.operators.evaluate import auc, binary_summary
+from sparkmine.operators.fold_logistic import FoldModels, fit_folds
 from sparkmine.operators.learn import CaseFeatures, log_loss, normal_equations, positive_probability, tree_features
 from sparkmine.operators.logistic import fit_ridge_logistic, score
 from sparkmine.operators.ordered import ordered_scan
 from sparkmine.plans.cases import BIN_COLS, DOMAINS, class_rank, complete_rows, equal_frequency_cuts, bin_by_cuts
 from sparkmine.operators.prepare import column_stats
-from sparkmine.session import cut_lineage
+from sparkmine.session import cut_lineage, scratch_path
 from sparkmine.sources.tables import CASE_NOMINAL, CASE_NUMERIC, cases, labelled_cases
 
 RIDGE_DOMAINS = {"housing": DOMAINS["housing"], "phone": DOMAINS["phone"]}
@@ -312,39 +313,32 @@ def _oof_naive_bayes(lab: DataFrame, k: int = 10, train_filter=None) -> DataFram
     return cut_lineage(out)
 
 
+def _case_fold_models(spark: SparkSession, folder: str, k: int, lam: float) -> tuple[DataFrame, FoldModels]:
+    lab = _with_folds(_labelled(spark, folder), k)
+    return lab, fit_folds(lab, CASE_NUMERIC, _tree_domains(lab), "y", "fold", k, lam)
+
+
 def case_cv_predictions(spark: SparkSession, folder: str, k: int = 10, lam: float = 1.0) -> DataFrame:
-    """Out-of-fold P(bad) of the ridge logistic model, with each case's stratified fold.
+    """Out-of-fold P(bad) of a ridge logistic model on all case attributes, with each case's stratified fold."""
+    lab, models = _case_fold_models(spark, folder, k, lam)
+    return lab.select("case_id", "outcome", "y", "fold", models.probability(F.col("fold")).alias("p_bad"))
 
-    Scaling statistics are fitted on each training fold; all ten models are
-    fitted together.
-    """
-    lab = _with_folds(_labelled(spark, folder), k)
-    preds = []
-    models = {}
-    per_fold = {}
-    for f in range(1, k + 1):
-        per_fold[f] = CaseFeatures.fit(lab.filter(F.col("fold") != f), CASE_NUMERIC, RIDGE_DOMAINS)
-        models[f] = lam
-    # each fold model needs features scaled by its own training statistics:
-    # fit them one penalty table at a time over the fold's training rows
-    betas = {}
-    for f in range(1, k + 1):
-        fe = per_fold[f]
-        x = _ridge_columns(lab.filter(F.col("fold") != f), fe)
-        betas[f] = fit_ridge_logistic(x, _xnames(fe), "y", F.array(F.lit(f)), {f: lam})[f]
-    for f in range(1, k + 1):
-        fe = per_fold[f]
-        x = _ridge_columns(lab.filter(F.col("fold") == f), fe)
-        preds.append(x.select("case_id", "outcome", "y", "fold", score(betas[f], _xnames(fe)).alias("p_bad")))
-    out = preds[0]
-    for p in preds[1:]:
-        out = out.unionByName(p)
-    return out
 
+def case_classifier_cv(spark: SparkSession, folder: str, store: str | None = None, k: int = 10) -> DataFrame:
+    """Ten-fold cross-validated accuracy, kappa, recall per class and AUC of a case classifier.
 
-def case_classifier_cv(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten-fold cross-validated accuracy, kappa, recall per class and AUC of a case classifier."""
-    pred = cut_lineage(case_cv_predictions(spark, folder).withColumn("predicted", F.when(F.col("p_bad") > 0.5, "bad").otherwise("good")))
+    Below the folder ``store``, by default a new one beside the checkpoints, it
+    writes ``predictions`` (every case with its fold and out-of-fold chance)
+    and ``model`` (the weights fitted on all labelled cases).
+    """
+    store = store or scratch_path(spark, "case-classifier")
+    lab, models = _case_fold_models(spark, folder, k, 1.0)
+    numbers = {c: (float(m), float(d)) for c, m, d in zip(models.numeric, models.centre[0], models.scale[0])}
+    terms = [(t, float(w), *numbers.get(t, (0.0, 1.0))) for t, w in zip(models.terms, models.weights[0])]
+    spark.createDataFrame(terms, "term string, weight double, mean double, deviation double").write.parquet(f"{store}/model")
+    scored = lab.select("case_id", "outcome", "fold", models.probability(F.col("fold")).alias("p_bad"))
+    scored.withColumn("predicted", F.when(F.col("p_bad") > 0.5, "bad").otherwise("good")).write.parquet(f"{store}/predictions")
+    pred = spark.read.parquet(f"{store}/predictions")
     s = binary_summary(pred, "outcome", "predicted", "bad")
     a = auc(pred, "p_bad", F.col("outcome") == "bad")
     rows = [("accuracy", s["accuracy"]), ("kappa", s["kappa"]), ("recall_good", s["recall_negative"]), ("recall_bad", s["recall"]), ("auc", a)]
