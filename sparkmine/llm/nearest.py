@@ -47,23 +47,30 @@ class _Windows:
     """The sorted arrays of all lines, and how often each vector lies in the windows around a query."""
 
     def __init__(self, lines: np.ndarray):
-        self.order = np.argsort(lines, axis=0).T.astype(np.int32)
+        self.order = np.argsort(lines, axis=0).T.copy()
         self.places = np.sort(lines, axis=0).T.copy()
 
     def widen(self, query: np.ndarray) -> Generator[np.ndarray, float, None]:
-        """Send a reach, get the vectors that collide on enough lines; only what a window gains is counted."""
-        hits, n = np.zeros(self.order.shape[1], dtype=np.int64), self.order.shape[1]
-        windows = [(int(p.searchsorted(q)),) * 2 for p, q in zip(self.places, query)]
+        """Send a reach, get the vectors that newly collide on enough lines.
+
+        Either what the windows gain is counted or what they leave out, whichever is less.
+        """
+        n, places = self.order.shape[1], query.tolist()
+        hits, reported = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
+        windows = [(at, at) for at in (int(p.searchsorted(q)) for p, q in zip(self.places, places))]
         reach = yield np.empty(0, dtype=np.int64)
         while True:
-            gained = []
-            for line, (q, (low, high)) in enumerate(zip(query.tolist(), windows)):
-                start, end = self.places[line].searchsorted((q - reach, q + reach)).tolist()
-                start, end = min(start, low), max(end, high)
-                gained += [self.order[line, start:low], self.order[line, high:end]]
-                windows[line] = start, end
-            hits += np.bincount(np.concatenate(gained), minlength=n)
-            reach = yield np.flatnonzero(hits >= COLLISIONS)
+            wider = [tuple(p.searchsorted((q - reach, q + reach)).tolist()) for p, q in zip(self.places, places)]
+            gained = sum(end - start for start, end in wider) - sum(high - low for low, high in windows)
+            if 2 * gained <= n * LINES - sum(high - low for low, high in windows):
+                parts = [part for order, (low, high), (start, end) in zip(self.order, windows, wider) for part in (order[start:low], order[high:end])]
+                hits += np.bincount(np.concatenate(parts), minlength=n)
+            else:
+                parts = [part for order, (start, end) in zip(self.order, wider) for part in (order[:start], order[end:])]
+                hits = LINES - np.bincount(np.concatenate(parts), minlength=n)
+            windows, new = wider, (hits >= COLLISIONS) & ~reported
+            reported |= new
+            reach = yield np.flatnonzero(new)
 
 
 def nearest_vectors(table: DataFrame, is_query: Column, vec_id: str = "vec_id", vector: str = "embedding", k: int = 20) -> DataFrame:
@@ -102,20 +109,23 @@ def nearest_vectors(table: DataFrame, is_query: Column, vec_id: str = "vec_id",
             others = len(ids) - int(np.isin(query_id, ids))
             search_windows, reach = windows.widen(place), start
             next(search_windows)
+            seen, best, scores = 0, np.empty(0, dtype=np.int64), np.empty(0)
             while True:
                 found = search_windows.send(reach)
                 found = found[ids[found] != query_id]
-                if len(found) >= min(k, others):
-                    score = np.einsum("ij,j->i", x[found], vector)
-                    best = np.lexsort((ids[found], -score))[:k]
-                    last = float(score[best[-1]]) if len(best) else 0.0
-                    needed = wide * np.sqrt(max(0.0, 2 - 2 * last / (longest * size)))
-                    if reach >= needed or len(found) == others:
-                        break
-                    reach, start = needed, 0.9 * reach
-                else:
+                seen += len(found)
+                best, scores = np.append(best, found), np.append(scores, x[found] @ vector)
+                order = np.lexsort((ids[best], -scores))[:k]
+                best, scores = best[order], scores[order]
+                if seen < min(k, others):
                     reach *= 1.1
-            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[found][best], "score": score[best]}))
+                    continue
+                last = float(scores[-1]) if len(scores) else 0.0
+                needed = wide * np.sqrt(max(0.0, 2 - 2 * last / (longest * size)))
+                if reach >= needed or seen == others:
+                    break
+                reach, start = needed, 0.9 * reach
+            out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": scores}))
         return pd.concat(out)
 
     vectors = packed.select("vec_id", "v", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_blocks - 1).cast("long"))).alias("query_block"))
