@@ -85,18 +85,34 @@ class CrossParser:
         return table.astype(np.int32).ravel()
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Phrases per character, by text and language; long texts are parsed in stretches."""
+        """Phrases per character, by text and language.
+
+        Long texts are parsed in stretches side by side.  Each begins in the
+        state that the stretch before it ends in: all start as if a text began,
+        and those that should have started otherwise are parsed again until
+        none is left.  Phrases soon end at the same places, so that is rare
+        after the first time.
+        """
         stretches = [max(1, -(-len(t) // _STRETCH)) for t in texts]
         lanes = np.full((sum(stretches), _STRETCH), self.pad, dtype=np.int32)
         flat, at = lanes.ravel(), np.cumsum([0, *stretches])
         for t, a in zip(texts, at):
             flat[a * _STRETCH: a * _STRETCH + len(t)] = t
-        columns, out = np.ascontiguousarray(lanes.T), np.empty((len(texts), len(self.tables)))
+        follows = np.ones(len(lanes), dtype=bool)
+        follows[at[:-1]] = False
+        out = np.empty((len(texts), len(self.tables)))
         for k, table in enumerate(self.tables):
-            state, count = np.zeros(len(lanes), dtype=np.int32), np.zeros(len(lanes), dtype=np.int32)
-            for codes in columns:
-                state = table[(state >> 1) * np.int32(self.pad + 1) + codes]
-                count += state & 1
+            start, end, count = (np.zeros(len(lanes), dtype=np.int32) for _ in range(3))
+            again = np.arange(len(lanes))
+            while len(again):
+                state, new = start[again], np.zeros(len(again), dtype=np.int32)
+                for codes in np.ascontiguousarray(lanes[again].T):
+                    state = table[(state >> 1) * np.int32(self.pad + 1) + codes]
+                    new += state & 1
+                end[again], count[again] = state & ~1, new
+                due = np.where(follows, np.roll(end, 1), 0)
+                again = np.flatnonzero(due != start)
+                start = due
             out[:, k] = (np.add.reduceat(count, at[:-1]) + 1) / np.maximum(1, [len(t) for t in texts])
         return out
 

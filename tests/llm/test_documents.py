@@ -1,6 +1,7 @@
 """Operators on documents against direct computation, over small rows that include odd ones."""
 
 import hashlib
+import random
 import re
 from collections import defaultdict
 
@@ -171,6 +172,24 @@ def test_longest_matches():
     assert parser.phrases([parser.encode("abcacab")])[0, 0] == pytest.approx(2 / 7)
 
 
+def test_long_texts_are_parsed_without_a_break():
+    letters = random.Random(5)
+    text = lambda n: "".join(letters.choice("aabcd ") for _ in range(n))
+    samples = {"x": text(900), "y": "abcd " * 150}
+    parser = language.CrossParser(tuple(samples.items()))
+    texts = [text(3_000), "abcd " * 700, "dcba" * 200, "a", ""]
+    got = parser.phrases([parser.encode(t) for t in texts])
+    squeezed = lambda t: re.sub(" +", " ", t.lstrip())
+    for i, t in enumerate(map(squeezed, texts)):
+        for k, sample in enumerate(map(squeezed, samples.values())):
+            phrases, begin = 1, 0
+            for end in range(len(t)):
+                if t[begin: end + 1] not in sample:
+                    phrases, begin = phrases + 1, end
+            codes = max(1, len(parser.encode(texts[i])))
+            assert got[i, k] == pytest.approx(phrases / codes)
+
+
 def test_toxicity_finds_planted_words(spark, docs):
     # Made-up texts in which an invented insult marks the toxic ones.
     words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu".split()
