@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from sparkmine.llm.words import held, prepare_text_session
 
-# Labelled rows of each kind that a model is fitted on at most.
+# Labelled rows of each kind that a model is fitted on at most, and rounds after which its label model counts as failed.
 SAMPLE_ROWS = {1: 3_000, 0: 9_000}
-MOST_VOTERS = 1_500
+MOST_ROUNDS = 10_000
 # A word beginning of these lengths may be a voter; so may a whole word, which is marked by length 0.
 BEGINNINGS = (4, 5, 6)
 _LETTERS = re.compile(r"[^\W\d_]+")
@@ -98,7 +98,7 @@ def find_voters(texts: list[str], labels: np.ndarray) -> tuple[tuple[str, bool],
         # Among a million patterns, one in a hundred samples shows a surprise of 18 by chance.
         if part >= 0.8 and surprise >= 18:
             strength[p] = surprise
-    return tuple(sorted(strength, key=lambda p: (-strength[p], p))[:MOST_VOTERS])
+    return tuple(sorted(strength, key=lambda p: (-strength[p], p)))
 
 
 def label_posteriors(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -106,11 +106,11 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
     A voter that does not fire abstains.  Given the class, voters that fire
     together are correlated; each voter's evidence is divided by the sum of its
-    squared correlations.
+    squared correlations.  A fit whose beliefs do not settle raises an error.
     """
     belief = np.where(labels > 0, 0.95, 0.05)
     share = np.clip(labels.mean(), 0.001, 0.5)
-    for _ in range(100):
+    for _ in range(MOST_ROUNDS):
         in_toxic = (votes.T @ belief + 0.05) / (belief.sum() + 1)
         in_clean = (votes.T @ (1 - belief) + 0.005) / ((1 - belief).sum() + 1)
         rest = votes - belief[:, None] * in_toxic - (1 - belief)[:, None] * in_clean
@@ -122,7 +122,7 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
         if np.abs(new - belief).max() < 1e-4:
             return new
         belief = new
-    return belief
+    raise RuntimeError(f"the label model did not settle within {MOST_ROUNDS} rounds")
 
 
 def fit_linear(votes: np.ndarray, target: np.ndarray, ridge: float = 1e-5) -> tuple[np.ndarray, float]:
