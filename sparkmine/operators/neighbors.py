@@ -4,23 +4,27 @@
   side eps on up to three columns, the right side is replicated into the 3^g
   neighbouring cells, and an equi-join on the cell key is followed by the
   exact distance test on all columns.
-* ``knn_join`` -- the k nearest right rows of every left row.  When the right
-  side is proven small by a count it is broadcast; otherwise neighbours are
-  searched with ``radius_join`` at a growing radius, and a left row is final
-  once k neighbours lie within the radius (no nearer row can be missed).
+* ``knn_join`` -- the k nearest right rows of every left row.  Space is cut
+  into blocks that hold about equally many right rows.  The k-th distance in a
+  row's own block bounds how far its neighbours can be, and only the blocks
+  that reach into that distance are searched.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from math import ceil, log2
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.session import cut_lineage
+from sparkmine.session import cut_lineage, prepare_session, shuffle_partitions
 
-KNN_BROADCAST_ROWS = 50_000
+# Right rows that a block is meant to hold, rows that place the cuts between blocks, and left rows compared at once.
+BLOCK_ROWS, CUT_SAMPLE, AT_ONCE = 1_000, 100_000, 64
 
 
 def _dist(cols: Sequence[str], lp: str, rp: str) -> Column:
@@ -68,6 +72,61 @@ def _top_k(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+class Blocks:
+    """Space cut in two again and again, each time at the median of the widest column."""
+
+    def __init__(self, sample: np.ndarray, depth: int):
+        self.depth, inside = depth, [sample]
+        self.axes, self.cuts = np.zeros(2**depth - 1, dtype=int), np.zeros(2**depth - 1)
+        for i in range(2**depth - 1):
+            rows, inside[i] = inside[i], None
+            if len(rows):
+                self.axes[i] = rows.var(axis=0).argmax()
+                values = rows[:, self.axes[i]]
+                self.cuts[i] = min(np.median(values), values[values < values.max()].max(initial=-np.inf))
+            above = rows[:, self.axes[i]] > self.cuts[i]
+            inside += [rows[~above], rows[above]]
+
+    def of(self, points: np.ndarray) -> np.ndarray:
+        """The number of the block that each point lies in."""
+        at = np.zeros(len(points), dtype=int)
+        for _ in range(self.depth):
+            at = 2 * at + 1 + (points[np.arange(len(points)), self.axes[at]] > self.cuts[at])
+        return at - (2**self.depth - 1)
+
+
+def _root_of_squares(gaps: Iterator[np.ndarray]) -> np.ndarray:
+    return np.sqrt(sum(g * g for g in gaps))
+
+
+def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Euclidean distance of every row of ``a`` to every row of ``b``."""
+    return _root_of_squares(x[:, None] - y for x, y in zip(a.T, b.T))
+
+
+def _reached(points: np.ndarray, bound: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a point and a box (``low`` to ``high``) that is no farther from it than its bound."""
+    near = np.flatnonzero(((low <= (points + bound[:, None]).max(axis=0)) & (high >= (points - bound[:, None]).min(axis=0))).all(axis=1))
+    apart = _root_of_squares(np.maximum(np.maximum(l - x[:, None], x[:, None] - h), 0.0) for x, l, h in zip(points.T, low[near].T, high[near].T))
+    row, box = np.nonzero(apart <= bound[:, None])
+    return row, near[box]
+
+
+def _meetings(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
+    """The right rows of a block with a few of the left rows that search it, again and again."""
+    block, held = None, []
+    for batch in batches:
+        for (number, searches), rows in batch.groupby(["block", "searches"]):
+            if number != block:
+                block, held = number, [rows.iloc[:0]]
+            if not searches:
+                held.append(rows)
+                continue
+            held = [pd.concat(held)] if len(held) > 1 else held
+            for i in range(0, len(rows), AT_ONCE):
+                yield held[0], rows.iloc[i: i + AT_ONCE]
+
+
 def knn_join(
     left: DataFrame,
     right: DataFrame,
@@ -75,47 +134,75 @@ def knn_join(
     cols: Sequence[str],
     k: int,
     exclude_self: bool = True,
-    broadcast_rows: int = KNN_BROADCAST_ROWS,
-    start_radius: float | None = None,
+    broadcast_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """(left_id, rank, right_id, distance): the k nearest right rows per left row.
 
     Ties in distance go to the lower right id.  With ``exclude_self`` a row is
-    never its own neighbour (rows with equal values are still distinct).
+    never its own neighbour (rows with equal values are still distinct).  About
+    ``broadcast_rows`` right rows at a time are sent to the left rows near them.
     """
-    cols = list(cols)
-    right = cut_lineage(right.select(id_col, *cols))
-    n_right = right.count()
-    if n_right <= broadcast_rows:
-        lsel = left.select(F.col(id_col).alias("left_id"), *[F.col(c).alias(f"l_{c}") for c in cols])
-        rsel = F.broadcast(right.select(F.col(id_col).alias("right_id"), *[F.col(c).alias(f"r_{c}") for c in cols]))
-        pairs = lsel.crossJoin(rsel)
-        if exclude_self:
-            pairs = pairs.filter(F.col("left_id") != F.col("right_id"))
-        pairs = pairs.select("left_id", "right_id", _dist(cols, "l_", "r_").alias("distance"))
-        return _top_k(pairs, k).select("left_id", "rank", "right_id", "distance")
-
-    # Large right side: growing-radius search.  The first radius is the one at
-    # which a uniform spread over the bounding box would give about 2k points.
-    pending = cut_lineage(left.select(id_col, *cols))
-    if start_radius is None:
-        box = right.agg(*[(F.max(c) - F.min(c)).alias(c) for c in cols]).collect()[0]
-        vol = 1.0
-        for c in cols:
-            vol *= max(box[c] or 0.0, 1e-12)
-        start_radius = (vol * 2.0 * (k + 1) / n_right) ** (1.0 / len(cols))
-    radius = start_radius
-    done = None
-    while True:
-        pairs = radius_join(pending, right, id_col, cols, radius)
-        if exclude_self:
-            pairs = pairs.filter(F.col("left_id") != F.col("right_id"))
-        found = cut_lineage(_top_k(pairs, k))
-        full = found.groupBy("left_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min(k, n_right - 1))
-        final = found.join(full.select("left_id"), "left_id", "left_semi")
-        done = final if done is None else done.unionByName(final)
-        pending = cut_lineage(pending.join(full.select(F.col("left_id").alias(id_col)), id_col, "left_anti"))
-        if pending.count() == 0:
-            break
-        radius *= 2.0
-    return done.select("left_id", "rank", "right_id", "distance")
+    spark, cols = left.sparkSession, list(cols)
+    prepare_session(spark)
+    doubles = [F.col(c).cast("double").alias(c) for c in cols]
+    left = left.select(F.col(id_col).alias("id"), *doubles).filter("id is not null")
+    # Of right rows with equal values only the lowest ids can be among the nearest.
+    copy = F.row_number().over(Window.partitionBy(*cols).orderBy("id"))
+    right = right.select(F.col(id_col).alias("id"), *doubles).filter("id is not null").withColumn("copy", copy)
+    right = cut_lineage(right.filter(F.col("copy") <= k + 1).drop("copy"))
+    n_left, n_right = left.count(), right.count()
+    sample = right.filter(F.pmod(F.xxhash64(*cols), F.lit(n_right // CUT_SAMPLE + 1)) == 0).select(*cols).toArrow()
+    sample = np.column_stack([c.to_numpy() for c in sample.columns])
+    blocks = Blocks(sample, max(0, ceil(log2(max(1, min(n_right / broadcast_rows, len(sample) / 8))))))
+
+    @F.pandas_udf("int")
+    def block_of(*values: pd.Series) -> pd.Series:
+        return pd.Series(blocks.of(np.column_stack(values)))
+
+    right = cut_lineage(right.withColumn("box", block_of(*cols)))
+    box = right.groupBy("box").agg(F.count("*"), *[F.min(c) for c in cols], *[F.max(c) for c in cols]).orderBy("box").collect()
+    box = np.array([list(r) for r in box], dtype=float).reshape(-1, 2 + 2 * len(cols))
+    number, size, low, high = box[:, 0].astype(int), box[:, 1], box[:, 2: 2 + len(cols)], box[:, 2 + len(cols):]
+    # Where left rows are many, several tasks hold the same block and share them.
+    shares = max(1, n_left // max(1, n_right))
+
+    def meet(searching: DataFrame) -> DataFrame:
+        share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+        held = right.withColumn("share", share).withColumn("bound", F.lit(0.0)).withColumn("searches", F.lit(False))
+        searching = searching.withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int")).withColumn("searches", F.lit(True))
+        both = held.unionByName(searching).withColumn("block", F.col("box").cast("long") * shares + F.col("share")).drop("box", "share")
+        tasks = min(len(number) * shares, shuffle_partitions(spark)) or 1
+        return both.repartition(tasks, "block").sortWithinPartitions("block", "searches")
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = k if exclude_self else k - 1
+        for held, rows in _meetings(batches):
+            points = rows[cols].to_numpy()
+            if len(held) > last:
+                reach = np.partition(distances(points, held[cols].to_numpy()), last, axis=1)[:, last]
+            else:  # as far as the farthest corner of a block that holds enough
+                full = size > last
+                corner = _root_of_squares(np.maximum(np.abs(x[:, None] - l), np.abs(x[:, None] - h)) for x, l, h in zip(points.T, low[full].T, high[full].T))
+                reach = corner.min(axis=1, initial=np.inf)
+            row, at = _reached(points, reach, low, high)
+            yield rows.iloc[row][["id", *cols]].assign(bound=reach[row], box=number[at])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for held, rows in _meetings(batches):
+            apart, left_ids, right_ids = distances(rows[cols].to_numpy(), held[cols].to_numpy()), rows["id"].to_numpy(), held["id"].to_numpy()
+            row, at = np.nonzero(apart <= rows["bound"].to_numpy()[:, None])
+            if exclude_self:
+                other = left_ids[row] != right_ids[at]
+                row, at = row[other], at[other]
+            order = np.lexsort((right_ids[at], apart[row, at], row))
+            row, at = row[order], at[order]
+            best = np.arange(len(row)) - np.searchsorted(row, row) < k
+            row, at = row[best], at[best]
+            yield pd.DataFrame({"left_id": left_ids[row], "right_id": right_ids[at], "distance": apart[row, at]})
+
+    kind = {name: df.schema["id"].dataType.simpleString() for name, df in (("left", left), ("right", right))}
+    values = ", ".join(f"`{c}` double" for c in cols)
+    own = left.withColumn("box", block_of(*cols)).withColumn("bound", F.lit(0.0))
+    visits = meet(own).mapInPandas(bound, f"id {kind['left']}, {values}, bound double, box int")
+    pairs = meet(visits).mapInPandas(search, f"left_id {kind['left']}, right_id {kind['right']}, distance double")
+    return _top_k(pairs, k).select("left_id", "rank", "right_id", "distance")

@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.cluster import kmeans
-from sparkmine.operators.neighbors import knn_join, radius_join
+from sparkmine.operators.neighbors import Blocks, _reached, knn_join, radius_join
 from sparkmine.operators.ordered import dense_row_number, ordered_scan
 from sparkmine.operators.stats import exact_quantiles, stable_moments
 from sparkmine.functions.special import chi2_sf, t_two_sided
@@ -93,6 +93,19 @@ def test_neighbour_joins_match_brute_force(spark):
             assert [j for _, j in sorted(by[i])] == [j for _, j in order]
 
 
+def test_neighbour_blocks_are_even_and_few_are_searched():
+    points = np.random.default_rng(5).lognormal(size=(20_000, 3))
+    points[0] = 1e6  # one far row must not stretch the blocks
+    at = Blocks(points[::4], 5).of(points)
+    assert np.bincount(at, minlength=32).min() > 300 and np.bincount(at).max() < 1_200
+    low, high = (np.array([f(points[at == b], axis=0) for b in range(32)]) for f in (np.min, np.max))
+    some = points[1:400]
+    reach = np.sort(np.sqrt(((some[:, None] - points) ** 2).sum(-1)), axis=1)[:, 5]
+    row, box = _reached(some, reach, low, high)
+    assert set(zip(range(399), at[1:400])) <= set(zip(row.tolist(), box.tolist()))
+    assert len(row) < 4 * len(some)
+
+
 def test_tail_probabilities():
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
     assert t_two_sided(2.228138851986273, 10) == pytest.approx(0.05, rel=1e-9)
