@@ -164,7 +164,7 @@ def knn_join(
     box = np.array([list(r) for r in box], dtype=float).reshape(-1, 2 + 2 * len(cols))
     number, size, low, high = box[:, 0].astype(int), box[:, 1], box[:, 2: 2 + len(cols)], box[:, 2 + len(cols):]
     # Where left rows are many, several tasks hold the same block and share them.
-    shares = max(1, n_left // max(1, n_right))
+    shares = max(1, n_left // max(n_right, 10 * BLOCK_ROWS))
 
     def meet(searching: DataFrame) -> DataFrame:
         share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))

@@ -103,3 +103,12 @@ def test_sentences_tell_the_topic_of_notes(spark, data_dir):
     auc = (ranks[ones].sum() - ones.sum() * (ones.sum() + 1) / 2) / (ones.sum() * (~ones).sum())
     assert ones.sum() >= 50 and auc >= 0.9
     assert got["score"].between(0, 1).all() and (got.groupby(["note_id", "text"])["score"].nunique() == 1).all()
+
+
+def test_estimates_among_many_equal_rows(spark):
+    # Made-up rows: 60,000 of four kinds; every estimate comes from the 50 lowest ids of a row's own kind.
+    i = F.col("id")
+    rows = spark.range(60_000).select("id", (i % 2).cast("double").alias("a"), (i % 4 >= 2).cast("double").alias("b"), F.when(i < 400, i % 4).otherwise(i % 7).cast("double").alias("y"))
+    got = local_estimates(rows, "id", ["a", "b"], "y", k=50).groupBy((i % 4).alias("kind")).agg(F.count("estimate"), F.min("estimate"), F.max("estimate")).orderBy("kind").collect()
+    assert [r[1] for r in got] == [15_000] * 4
+    assert [v for r in got for v in r[2:]] == pytest.approx([0, 0, 1, 1, 2, 2, 3, 3])
