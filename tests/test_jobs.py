@@ -3,9 +3,11 @@
 from collections import Counter
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from sparkmine.plans import cases, foods, predictions
 from sparkmine.sources import arff
-from sparkmine.sources.tables import CASE_NOMINAL
+from sparkmine.sources.tables import CASE_NOMINAL, FOOD_NUTRIENTS
 
 
 def test_relation_rows_with_quotes_escapes_and_sparse_fields(spark):
@@ -66,3 +68,15 @@ def test_exported_relation_declares_every_nominal_domain(spark, sf_small):
     lines = {r.value for r in arff.arff_export(spark, sf_small).collect()}
     declared = {name: next(x for x in lines if x.lower().startswith(f"@attribute '{name}' ")) for name in CASE_NOMINAL}
     assert all("{" in line for line in declared.values()), declared
+
+
+def test_neighbours_of_many_equal_foods(spark, tmp_path):
+    # Made-up foods: 60,000 rows of only two kinds, so all pairs within any radius would be a billion.
+    i = F.col("id")
+    nutrients = [(i % 2).cast("double").alias(c) for c in FOOD_NUTRIENTS]
+    table = spark.range(60_000).select(i.alias("food_id"), F.lit("x").alias("name"), F.lit("meat").alias("category"), *nutrients)
+    table.write.parquet(f"{tmp_path}/food_items.parquet")
+    got = foods.food_neighbours(spark, str(tmp_path)).cache()
+    assert got.count() == 300_000 and got.agg(F.max("distance")).first()[0] == 0
+    near = {n: [r.neighbour_id for r in got.filter(F.col("food_id") == n).orderBy("rank").collect()] for n in (2, 3, 59_999)}
+    assert near == {2: [0, 4, 6, 8, 10], 3: [1, 5, 7, 9, 11], 59_999: [1, 3, 5, 7, 9]}
