@@ -153,6 +153,8 @@ def link_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
 
     listed = cut_lineage(distinct.mapInPandas(decode, "id long, v binary, copies long, passed array<long>"))
     sizes = listed.select(F.explode("passed").alias("filter")).groupBy("filter").count().filter("count > 1")
+    # These sides grow with the table.  Their size is underestimated, so without a hint they would pass through the driver.
+    sizes, by_id = sizes.hint("merge"), listed.hint("merge")
     # A filter with many members is cut into parts, and every two parts are compared on their own.
     met = listed.select("id", F.explode("passed").alias("filter")).join(sizes, "filter")
     parts = F.ceil(F.col("count") / _PART).cast("int")
@@ -181,12 +183,12 @@ def link_vectors(table: DataFrame, vec_id: str = "vec_id", vector: str = "embedd
         found = pd.concat(out) if out else pd.DataFrame({"id": [], "links": [], "root": []})
         return found.assign(root=found["root"].fillna(found["id"]).astype("int64"))
 
-    members = met.join(listed, "id").withColumn("group", F.pmod(F.xxhash64("filter", "low", "high"), F.lit(groups)))
+    members = met.join(by_id, "id").withColumn("group", F.pmod(F.xxhash64("filter", "low", "high"), F.lit(groups)))
     found = cut_lineage(members.groupBy("group").applyInPandas(verify, "id long, links long, root long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     reached = connected_components(found, "id", "root")
-    classes = distinct.join(links, "id", "left").join(reached, F.col("id") == F.col("node"), "left")
+    classes = distinct.join(links.hint("merge"), "id", "left").join(reached.hint("merge"), F.col("id") == F.col("node"), "left")
     classes = classes.select("v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    linked = usable.join(classes, "v").groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
-    rows = table.select(F.col(vec_id).alias("vec_id")).join(linked, "vec_id", "left")
+    linked = usable.join(classes.hint("merge"), "v").groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+    rows = table.select(F.col(vec_id).alias("vec_id")).join(linked.hint("merge"), "vec_id", "left")
     return rows.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))

@@ -154,3 +154,9 @@ def test_chat_with_tool_calls(spark):
     assert {m["tool_call_id"]: r.problems for r, m in parsed if r.role == "tool"}["lost"] == ["result without call"]
     assert sum(1 for r in got if r.part == 0) == 2 and len(by_call) == 6
     assert chat.format_chat(messages.limit(0), called.limit(0), answered.limit(0), schemas).count() == 0
+
+
+def test_no_table_of_vectors_is_broadcast(spark):
+    x = np.random.default_rng(8).standard_normal((50, 8))
+    plan = embedding_dedup.link_vectors(table(spark, x))._jdf.queryExecution().executedPlan().toString()
+    assert "Join" in plan and "Broadcast" not in plan
