@@ -1,7 +1,7 @@
 """Structured Streaming jobs with checkpointed state.
 
-Each job reads its table as a file stream (one micro-batch per file or per
-``maxFilesPerTrigger``), keeps additive state in the state store under a
+Each job reads its table as a file stream (a micro-batch takes all files that
+have arrived, up to ``BATCH_BYTES``), keeps additive state in the state store under a
 checkpoint folder, and runs with ``availableNow`` so a run processes all
 arrived data and stops; a restart with the same checkpoint folder resumes
 without recounting.  The functions return the final result table.
@@ -18,13 +18,17 @@ from sparkmine.session import prepare_session, scratch_path
 from sparkmine.sources.tables import current_values, read_table
 
 
+# Every micro-batch commits and writes out the whole state, so many small ones would cost as often as there are files.
+BATCH_BYTES = 1_000_000_000
+
+
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     prepare_session(spark)
     schema = read_table(spark, folder, name).schema
     base = folder.rstrip("/")
     # A glob pattern lets the file source take a table stored as one file as
     # well as a folder of arriving part files.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{base}/{name}.parque[t]")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{base}/{name}.parque[t]")
 
 
 def _run_to_table(df: DataFrame, out: str, checkpoint: str, mode: str = "complete") -> None:
@@ -113,13 +117,11 @@ def note_bayes_stream(spark: SparkSession, folder: str, work: str | None = None)
     """Multinomial naive Bayes counts per label and token, updated from a stream of notes."""
     work = work or scratch_path(spark, "note-bayes")
     s = _stream(spark, folder, "notes").filter(F.col("label").isNotNull() & F.col("body").isNotNull())
-    toks = s.select("note_id", "label", letter_tokens(F.col("body")).alias("t"))
-    per_note = toks.select("label", "t", F.explode(F.array_distinct("t")).alias("token"))
-    per_note = per_note.select("label", "token", F.size(F.filter("t", lambda x: x == F.col("token"))).alias("c"))
-    words = per_note.groupBy("label", "token").agg(F.sum("c").alias("count"), F.count(F.lit(1)).alias("docs"))
-    _run_to_table(words, f"{work}/tokens", f"{work}/checkpoint-tokens")
-    totals = toks.groupBy("label").agg(F.sum(F.size("t")).alias("count"), F.count(F.lit(1)).alias("docs")).withColumn("token", F.lit(""))
-    _run_to_table(totals, f"{work}/totals", f"{work}/checkpoint-totals")
-    a = spark.read.parquet(f"{work}/tokens")
-    b = spark.read.parquet(f"{work}/totals").select("label", "token", "count", "docs")
-    return a.unionByName(b).select("label", "token", F.col("count").cast("long").alias("count"), F.col("docs").cast("long").alias("docs"))
+    notes = s.select("label", F.array_sort(letter_tokens(F.col("body"))).alias("t"))
+    # In sorted order a note's first occurrence of a token follows another token; the empty token stands for the whole note.
+    first = lambda x, i: F.when((i > 0) & (x == F.get("t", i - 1)), 0).otherwise(1)
+    entry = lambda token, count, docs: F.struct(token.alias("token"), count.cast("long").alias("count"), docs.cast("long").alias("docs"))
+    entries = F.concat(F.transform("t", lambda x, i: entry(x, F.lit(1), first(x, i))), F.array(entry(F.lit(""), F.size("t"), F.lit(1))))
+    counts = notes.select("label", F.inline(entries)).groupBy("label", "token").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    _run_to_table(counts, f"{work}/tokens", f"{work}/checkpoint-tokens")
+    return spark.read.parquet(f"{work}/tokens").select("label", "token", "count", "docs")
