@@ -51,7 +51,8 @@ def reading_moments_stream(spark: SparkSession, folder: str, work: str | None =
     State per reading_id keeps only its latest version (max of
     (arrived_at, value)), so repeats and corrections replace earlier
     contributions; per-sensor moments are then taken over that state in
-    each batch, shifted by a first-pass mean for accuracy at large offsets.
+    each batch, in one pass that merges central moments and so stays accurate
+    at large offsets.
     """
     work = work or scratch_path(spark, "reading-moments")
     s = _stream(spark, folder, "readings")
@@ -60,13 +61,8 @@ def reading_moments_stream(spark: SparkSession, folder: str, work: str | None =
 
     def write(batch: DataFrame, epoch: int) -> None:
         cur = batch.select(F.col("_v.sensor").alias("sensor"), nan_to_null(F.col("_v.value")).alias("value")).filter(F.col("value").isNotNull())
-        k = cur.groupBy("sensor").agg(F.avg("value").alias("_k"))
-        y = cur.join(k, "sensor").withColumn("_y", F.col("value") - F.col("_k"))
-        m = y.groupBy("sensor").agg(F.count(F.lit(1)).alias("n"), F.first("_k").alias("_k"), F.sum("_y").alias("_s1"), F.sum(F.col("_y") * F.col("_y")).alias("_s2"))
-        res = m.select(
-            "sensor", "n", (F.col("_k") + F.col("_s1") / F.col("n")).alias("mean"),
-            F.when(F.col("n") > 1, (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n")) / (F.col("n") - 1)).otherwise(0.0).alias("variance"),
-        )
+        variance = F.when(F.count("value") > 1, F.var_samp("value")).otherwise(0.0)
+        res = cur.groupBy("sensor").agg(F.count("value").alias("n"), F.avg("value").alias("mean"), variance.alias("variance"))
         res.write.mode("overwrite").parquet(out)
 
     q = latest.writeStream.outputMode("complete").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(write).trigger(availableNow=True).start()

@@ -19,3 +19,13 @@ def test_notes_in_many_files_are_counted_once(spark, tmp_path):
     for _ in range(2):  # a restart counts nothing again
         assert {tuple(r) for r in streams.note_bayes_stream(spark, str(tmp_path), f"{tmp_path}/work").collect()} == want
     assert batches(f"{tmp_path}/work/checkpoint-tokens") == 1
+
+
+def test_readings_in_many_files_have_accurate_moments(spark, tmp_path):
+    # Made-up readings near 1e8; the last file corrects the first reading.
+    values = [(0, 0, 1e8 + 50), (1, 0, 1e8 + 1), (2, 0, 1e8 + 2), (3, 0, float("nan")), (0, 1, 1e8)]
+    for i, at, value in values:
+        row = spark.createDataFrame([(i, "s", at, value)], "reading_id long, sensor string, arrived_at long, value double")
+        row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/readings.parquet")
+    assert [tuple(r) for r in streams.reading_moments_stream(spark, str(tmp_path), f"{tmp_path}/work").collect()] == [("s", 3, 1e8 + 1, 1.0)]
+    assert batches(f"{tmp_path}/work/checkpoint") == 1
