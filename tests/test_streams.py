@@ -29,3 +29,13 @@ def test_readings_in_many_files_have_accurate_moments(spark, tmp_path):
         row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/readings.parquet")
     assert [tuple(r) for r in streams.reading_moments_stream(spark, str(tmp_path), f"{tmp_path}/work").collect()] == [("s", 3, 1e8 + 1, 1.0)]
     assert batches(f"{tmp_path}/work/checkpoint") == 1
+
+
+def test_predictions_in_many_files_are_one_batch(spark, tmp_path):
+    # Made-up predictions, each in a file of its own.
+    for predicted in ("good", "bad", None):
+        row = spark.createDataFrame([("m", "good", predicted)], "model string, actual string, predicted string")
+        row.coalesce(1).write.mode("append").parquet(f"{tmp_path}/predictions.parquet")
+    got = {(r.predicted, r.n, round(r.accuracy, 6)) for r in streams.prediction_stream_evaluate(spark, str(tmp_path), f"{tmp_path}/work").collect()}
+    assert got == {("good", 1, 0.333333), ("bad", 1, 0.333333), ("none", 1, 0.333333)}
+    assert batches(f"{tmp_path}/work/checkpoint") == 1
