@@ -80,3 +80,14 @@ def test_neighbours_of_many_equal_foods(spark, tmp_path):
     assert got.count() == 300_000 and got.agg(F.max("distance")).first()[0] == 0
     near = {n: [r.neighbour_id for r in got.filter(F.col("food_id") == n).orderBy("rank").collect()] for n in (2, 3, 59_999)}
     assert near == {2: [0, 4, 6, 8, 10], 3: [1, 5, 7, 9, 11], 59_999: [1, 3, 5, 7, 9]}
+
+
+def test_synthetic_cases_among_many_equal_ones(spark, tmp_path):
+    # Made-up cases: 20,000 bad ones of four kinds.
+    i = F.col("id")
+    values = [(i % 4).cast("double").alias(c) for c in cases.BIN_COLS]
+    spark.range(20_000).select(i.alias("case_id"), F.lit("bad").alias("outcome"), *values).write.parquet(f"{tmp_path}/cases.parquet")
+    got = cases.smote_oversample(spark, str(tmp_path)).toPandas()
+    assert len(got) == got.source_case_id.nunique() == 20_000
+    assert (got.source_case_id != got.neighbour_case_id).all() and got.neighbour_case_id.max() < 24
+    assert all((got[c] == got.source_case_id % 4).all() for c in cases.BIN_COLS)
