@@ -6,18 +6,22 @@ declared domain, in the schema that is stored with the data.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sparkmine.session import broadcast_if_small
 from sparkmine.sources.arff import attribute_lines, header_lines
 
-# Rows of one file that are written together, and tables that are written at the same time.
+# Rows of one file that are written together.
 CHUNK_ROWS = 100_000
-_AT_ONCE = 8
 _VALUE = {"numeric": "num_value", "date": "ts_value", "nominal": "str_value", "string": "str_value"}
+_TYPE = {"num_value": (T.DoubleType(), pa.float64()), "ts_value": (T.TimestampType(), pa.timestamp("us", "UTC")), "str_value": (T.StringType(), pa.string())}
 
 
 def header_faults(lines: DataFrame) -> DataFrame:
@@ -42,39 +46,56 @@ def header_faults(lines: DataFrame) -> DataFrame:
     return stray.unionByName(whole).unionByName(types).unionByName(repeated)
 
 
-def _write_table(spark: SparkSession, store: str, layout: int, columns: list) -> None:
-    typed = []
-    for c in columns:
-        value = F.max(F.when(F.col("position") == c["position"], F.col(_VALUE[c["kind"]])))
-        domain = {"nominal_domain": list(c["domain"])} if c["kind"] == "nominal" else {}
-        typed.append(value.alias(c["attribute"], metadata=domain))
-    rows = spark.read.parquet(f"{store}/cells").filter(F.col("layout") == layout)
-    table = rows.groupBy(F.col("path").alias("_file"), F.col("row_no").alias("_row")).agg(*typed)
-    table.write.partitionBy("_file").parquet(f"{store}/tables/{layout}")
+def _typed_table(attributes: list[dict], cells: pa.Table) -> pa.Table:
+    """One row per ``row_no`` and one column per attribute, with the schema that Spark reads back."""
+    rows = pc.unique(cells["row_no"]).sort()
+    fields, columns = [T.StructField("_row", T.IntegerType())], {"_row": rows}
+    for a in sorted(attributes, key=lambda a: a["position"]):
+        own, value = cells.filter(pc.equal(cells["position"], a["position"])), _VALUE[a["kind"]]
+        kind, arrow = _TYPE[value]
+        fields.append(T.StructField(a["attribute"], kind, True, {"nominal_domain": a["domain"]} if a["kind"] == "nominal" else {}))
+        columns[a["attribute"]] = own[value].take(pc.index_in(rows, value_set=own["row_no"])).cast(arrow)
+    return pa.table(columns).replace_schema_metadata({"org.apache.spark.sql.parquet.row.metadata": T.StructType(fields).json()})
+
+
+def _table_folder(path: str) -> str:
+    return f"tables/file={quote(path, safe='')}"
 
 
 def write_relation_tables(cells: DataFrame, attributes: DataFrame, store: str) -> None:
     """Write the cells and one typed table per file below the folder ``store``.
 
-    Files with the same header are written by one job, each into its own
-    folder.  The driver holds one header of each kind, never rows.
+    One job writes the tables of all files, however many headers differ: each
+    task writes the files that it was dealt, a long one in parts of ``CHUNK_ROWS``
+    rows.  ``store`` must be a folder that every executor can reach.
     """
     spark = cells.sparkSession
-    columns = F.array_sort(F.collect_list(F.struct("position", "attribute", "kind", "domain")))
-    files = attributes.groupBy("path").agg(columns.alias("columns")).withColumn("layout", F.xxhash64("columns"))
-    files.write.parquet(f"{store}/headers")
-    files = spark.read.parquet(f"{store}/headers")
-    placed = cells.join(broadcast_if_small(files.select("path", "layout")), "path", "left")
-    chunk = F.floor(F.col("row_no") / CHUNK_ROWS)
-    placed.repartition("path", chunk).write.partitionBy("layout").parquet(f"{store}/cells")
-    layouts = files.groupBy("layout").agg(F.first("columns").alias("columns")).collect()
-    with ThreadPoolExecutor(_AT_ONCE) as pool:
-        list(pool.map(lambda r: _write_table(spark, store, r["layout"], r["columns"]), layouts))
+    attributes.write.parquet(f"{store}/headers")
+    cells.write.parquet(f"{store}/cells")
+    headers = spark.read.parquet(f"{store}/headers").select("path", "position", "attribute", "kind", "domain")
+    dealt = lambda: spark.read.parquet(f"{store}/cells").withColumn("chunk", F.floor(F.col("row_no") / CHUNK_ROWS))
+    # Every part needs its file's header; a file without valid rows gets an empty table.
+    parts = dealt().select("path", "chunk").union(headers.select("path", F.lit(0))).distinct()
+    files = headers.inputFiles()
+    if not files:
+        return
+    root = files[0].rsplit("/headers/", 1)[0]  # with the scheme of its file system
+
+    def write(key: tuple, header: pa.Table, rows: pa.Table) -> pa.Table:
+        path, part = key[0].as_py(), key[1].as_py()
+        if header.num_rows:
+            system, base = FileSystem.from_uri(root)
+            folder = f"{base}/{_table_folder(path)}"
+            system.create_dir(folder)
+            pq.write_table(_typed_table(header.to_pylist(), rows), f"{folder}/part-{part:05}.parquet", filesystem=system)
+        return pa.table({"path": [path], "part": pa.array([part], pa.int64()), "rows": pa.array([len(pc.unique(rows["row_no"]))], pa.int64())})
+
+    written = headers.join(parts, "path").groupBy("path", "chunk").cogroup(dealt().groupBy("path", "chunk")).applyInArrow(write, "path string, part long, rows long")
+    written.write.parquet(f"{store}/parts")
 
 
 def read_relation_table(spark: SparkSession, store: str, path: str) -> DataFrame:
     """The typed table of one file: its attributes and ``_row``, the row's number in the file."""
-    found = spark.read.parquet(f"{store}/headers").filter(F.col("path") == path).select("layout").first()
-    if found is None:
+    if spark.read.parquet(f"{store}/headers").filter(F.col("path") == path).isEmpty():
         raise ValueError(f"no table was written for {path}")
-    return spark.read.parquet(f"{store}/tables/{found['layout']}").filter(F.col("_file") == path).drop("_file")
+    return spark.read.parquet(f"{store}/{_table_folder(path)}")
