@@ -73,3 +73,17 @@ def test_every_bootstrap_sample_is_as_large_as_its_table(spark):
     rows = case_models.bootstrap_counts(spark.range(57).withColumnRenamed("id", "case_id"), bags=4, seed=5).collect()
     assert len(rows) == 57
     assert [sum(r["copies"][b] for r in rows) for b in range(4)] == [57.0] * 4
+
+
+def test_studies_climb_side_by_side_in_several_tasks(spark, tmp_path):
+    # Made-up trials: forty studies with two to five doses each.
+    rows = [(f"s{i}", 0.25 * (j % (2 + i % 4)), float((i * j + j // 3) % 3 == 0)) for i in range(40) for j in range(30)]
+    spark.createDataFrame(rows, "study string, dose double, response double").write.parquet(f"{tmp_path}/doses.parquet")
+    ends = doses.dose_steepest_ascent(spark, str(tmp_path), max_steps=300).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r["task"] for r in ends}) > 1 and len(ends) == 40
+    levels = doses.dose_levels(spark, str(tmp_path)).toPandas().sort_values("dose")
+    for r in ends:
+        own = levels[levels["study"] == r["study"]]
+        b, likelihood, steps, status, _ = doses._ascent(*(own[c].to_numpy() for c in ("dose", "n", "s")), (-0.2, 1.0), 1e-5, 300, False)
+        assert (r["steps"], r["status"]) == (steps, status)
+        assert (r["b0"], r["b1"], r["log_likelihood"]) == pytest.approx((*b, likelihood))
