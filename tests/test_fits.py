@@ -87,3 +87,5 @@ def test_studies_climb_side_by_side_in_several_tasks(spark, tmp_path):
         b, likelihood, steps, status, _ = doses._ascent(*(own[c].to_numpy() for c in ("dose", "n", "s")), (-0.2, 1.0), 1e-5, 300, False)
         assert (r["steps"], r["status"]) == (steps, status)
         assert (r["b0"], r["b1"], r["log_likelihood"]) == pytest.approx((*b, likelihood))
+    trace = doses.dose_ascent_trace(spark, str(tmp_path), max_steps=300).groupBy("study").agg(F.max("step").alias("steps"), F.count("*").alias("n"))
+    assert {(r["study"], r["steps"], r["n"]) for r in trace.collect()} == {(r["study"], r["steps"], r["steps"] + 1) for r in ends}
