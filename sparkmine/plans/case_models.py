@@ -9,6 +9,7 @@ declared values of housing and phone; tree learners get the raw numerics
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 from pyspark.ml.classification import (
@@ -30,7 +31,7 @@ from sparkmine.operators.logistic import fit_ridge_logistic, score
 from sparkmine.operators.ordered import ordered_scan
 from sparkmine.plans.cases import BIN_COLS, DOMAINS, class_rank, complete_rows, equal_frequency_cuts, bin_by_cuts
 from sparkmine.operators.prepare import column_stats
-from sparkmine.session import cut_lineage, scratch_path
+from sparkmine.session import cut_lineage, scratch_path, written
 from sparkmine.sources.tables import CASE_NOMINAL, CASE_NUMERIC, cases, labelled_cases
 
 RIDGE_DOMAINS = {"housing": DOMAINS["housing"], "phone": DOMAINS["phone"]}
@@ -389,16 +390,61 @@ def regression_cv_metrics(spark: SparkSession, folder: str, k: int = 10) -> Data
     return spark.createDataFrame(rows, "metric string, value double")
 
 
+def _bayes_parts(rows: DataFrame, keys: list[str]) -> tuple[list, list]:
+    """Class sizes with moments, and value counts, of every part of the rows that ``keys`` tell apart."""
+    moments = [f(c).alias(f"{name}_{c}") for c in NB_NUMERIC for name, f in (("n", F.count), ("m", F.avg), ("v", F.var_pop))]
+    items = F.array(*[F.struct(F.lit(c).alias("a"), F.col(c).alias("v")) for c in NB_NOMINAL])
+    values = rows.select(*keys, "outcome", F.inline(items)).filter("v is not null")
+    return (rows.groupBy(*keys, "outcome").agg(F.count("*").alias("n"), *moments).collect(),
+            values.groupBy(*keys, "outcome", "a", "v").agg(F.count("*").alias("n")).collect())
+
+
+def _merged_bayes_model(sizes: list, values: list):
+    """The model that ``naive_bayes_model`` fits to the rows of all these parts together."""
+    classes, counts, seen, known, moments = Counter(), Counter(), {}, Counter(), {}
+    for r in sizes:
+        classes[r["outcome"]] += r["n"]
+    for r in values:
+        counts[r["outcome"], r["a"], r["v"]] += r["n"]
+        known[r["outcome"], r["a"]] += r["n"]
+        seen.setdefault(r["a"], set()).add(r["v"])
+    for label in classes:
+        moments[label] = {}
+        for c in NB_NUMERIC:
+            parts = [(r[f"n_{c}"], r[f"m_{c}"], r[f"v_{c}"]) for r in sizes if r["outcome"] == label and r[f"n_{c}"]]
+            n = sum(p[0] for p in parts)
+            mean = sum(k * m for k, m, _ in parts) / n if n else None
+            squares = sum(k * (v + (m - mean) ** 2) for k, m, v in parts)
+            moments[label][c] = (mean, math.sqrt(squares / (n - 1)) if n > 1 else None)
+    return classes, counts, seen, known, moments
+
+
 def learning_curve(spark: SparkSession, folder: str, fractions=(0.01, 0.05, 0.1, 0.25, 0.5, 1.0), k: int = 10) -> DataFrame:
-    """Cross-validated naive Bayes accuracy against the share of each training fold used (nested samples)."""
+    """Cross-validated naive Bayes accuracy against the share of each training fold used (nested samples).
+
+    The rows are counted once per fold and smallest sample that holds them; the
+    models of all folds and samples are sums of these counts.
+    """
     lab = _with_folds(_labelled(spark, folder), k).withColumn("_u", uniform(2, "learning-curve", "case_id"))
-    lab = cut_lineage(lab)
+    sample = sum((F.col("_u") >= F.lit(f)).cast("int") for f in fractions)
+    lab = written(lab.select("fold", "outcome", *NB_NOMINAL, *NB_NUMERIC, sample.alias("sample")), "learning-curve")
+    sizes, values = _bayes_parts(lab, ["fold", "sample"])
+    # A row lies in every sample whose share exceeds its draw, so the larger samples hold the smaller ones.
+    ranks = [sum(g > f for g in fractions) for f in fractions]
+    tested = None
+    for fold in range(1, k + 1):
+        right = []
+        for i, rank in enumerate(ranks):
+            train = lambda rows: [r for r in rows if r["fold"] != fold and r["sample"] < len(fractions) - rank]
+            p = naive_bayes_score(_merged_bayes_model(train(sizes), train(values)), NB_NOMINAL, NB_NUMERIC)
+            right.append(F.count_if(F.when(p > 0.5, "bad").otherwise("good") == F.col("outcome")).alias(f"right_{i}"))
+        part = lab.filter(F.col("fold") == fold).agg(*right)
+        tested = part if tested is None else tested.unionByName(part)
+    right, n = tested.collect(), sum(r["n"] for r in sizes)
     rows = []
-    for frac in fractions:
-        pred = _oof_naive_bayes(lab, k, train_filter=F.col("_u") < F.lit(frac))
-        acc = pred.agg(F.avg((F.when(F.col("p_bad") > 0.5, "bad").otherwise("good") == F.col("outcome")).cast("double"))).collect()[0][0]
-        n_train = lab.filter(F.col("_u") < F.lit(frac)).count() * (k - 1) / k
-        rows.append((float(frac), float(n_train), float(acc)))
+    for i, (fraction, rank) in enumerate(zip(fractions, ranks)):
+        used = sum(r["n"] for r in sizes if r["sample"] < len(fractions) - rank)
+        rows.append((float(fraction), used * (k - 1) / k, sum(r[f"right_{i}"] for r in right) / n if n else None))
     return spark.createDataFrame(rows, "fraction double, train_rows double, accuracy double")
 
 

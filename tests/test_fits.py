@@ -89,3 +89,13 @@ def test_studies_climb_side_by_side_in_several_tasks(spark, tmp_path):
         assert (r["b0"], r["b1"], r["log_likelihood"]) == pytest.approx((*b, likelihood))
     trace = doses.dose_ascent_trace(spark, str(tmp_path), max_steps=300).groupBy("study").agg(F.max("step").alias("steps"), F.count("*").alias("n"))
     assert {(r["study"], r["steps"], r["n"]) for r in trace.collect()} == {(r["study"], r["steps"], r["steps"] + 1) for r in ends}
+
+
+def test_bayes_models_are_sums_of_parts(spark, sf_small):
+    rows = case_models.labelled_cases(spark, sf_small).withColumn("part", F.col("case_id") % 3)
+    classes, counts, seen, known, moments = case_models._merged_bayes_model(*case_models._bayes_parts(rows, ["part"]))
+    whole = case_models.naive_bayes_model(rows, case_models.NB_NOMINAL, case_models.NB_NUMERIC)
+    assert (classes, counts, seen, known) == whole[:4]
+    for label, columns in whole[4].items():
+        for c, pair in columns.items():
+            assert moments[label][c] == pytest.approx(pair)
