@@ -8,8 +8,10 @@ join on tokens, so the work grows with the corpus and spreads over tasks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -200,24 +202,45 @@ def note_document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return t.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
 
 
+def _gram(entries: DataFrame, terms: list[str], at_once: int = 4_000_000) -> np.ndarray:
+    """Sums over all notes of the product of every two terms' weights.
+
+    A task adds up its notes before anything is shuffled, so what moves depends
+    on the number of terms and tasks, not on the number of notes.
+    """
+    d, place = len(terms), pd.Index(terms)
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(d * d)
+        for batch in batches:
+            size = batch["terms"].map(len).to_numpy()
+            for _, notes in batch.groupby(np.cumsum(size**2) // at_once):
+                size = notes["terms"].map(len).to_numpy()
+                term, weight = place.get_indexer(np.concatenate(notes["terms"].to_list())), np.concatenate(notes["weights"].to_list())
+                # Every entry meets all entries of its note.
+                first, others = np.repeat(np.cumsum(size) - size, size), np.repeat(size, size)
+                one = np.repeat(np.arange(len(term)), others)
+                other = np.arange(len(one)) - np.repeat(np.cumsum(others) - others - first, others)
+                total += np.bincount(term[one] * d + term[other], weight[one] * weight[other], d * d)
+        if total.any():
+            yield pd.DataFrame({"term": np.arange(d), "sums": list(total.reshape(d, d))})
+
+    def merge(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"term": parts["term"].iloc[:1], "sums": [sum(parts["sums"])]})
+
+    notes = entries.groupBy("note_id").agg(F.collect_list("token").alias("terms"), F.collect_list("tfidf").alias("weights"))
+    sums = notes.select("terms", "weights").mapInPandas(add_up, "term int, sums array<double>")
+    found = np.zeros((d, d))
+    table = sums.groupBy("term").applyInPandas(merge, "term int, sums array<double>").toArrow()
+    for term, row in zip(table["term"], table["sums"]):
+        found[term.as_py()] = row.values.to_numpy()
+    return found
+
+
 def _lsa(spark: SparkSession, folder: str, rank: int):
     vec = cut_lineage(word_vectors(spark, folder).select("note_id", "token", "tfidf").filter(F.col("tfidf") != 0))
     terms = [r["token"] for r in vec.select("token").distinct().orderBy("token").collect()]
-    index = {t: i for i, t in enumerate(terms)}
-    # Gram matrix A'A: pairs of terms within a note, summed over notes.
-    a = vec.alias("a")
-    b = vec.alias("b")
-    gram = a.join(b, "note_id").groupBy(F.col("a.token").alias("t1"), F.col("b.token").alias("t2")).agg(
-        F.sum(F.col("a.tfidf") * F.col("b.tfidf")).alias("g")
-    )
-    rows = gram.groupBy("t1").agg(F.collect_list(F.struct("t2", "g")).alias("r")).collect()
-    d = len(terms)
-    m = np.zeros((d, d))
-    for r in rows:
-        i = index[r["t1"]]
-        for e in r["r"]:
-            m[i, index[e["t2"]]] = e["g"]
-    vals, vecs = np.linalg.eigh(m)
+    vals, vecs = np.linalg.eigh(_gram(vec, terms))
     order = np.argsort(-vals)[:rank]
     vals, vecs = np.clip(vals[order], 0, None), vecs[:, order]
     for j in range(vecs.shape[1]):
@@ -230,9 +253,8 @@ def _lsa(spark: SparkSession, folder: str, rank: int):
 def latent_semantic_analysis(spark: SparkSession, folder: str, rank: int = 20) -> DataFrame:
     """The 20 largest singular values of the note-term tf-idf matrix.
 
-    The d x d Gram matrix is built by a join of the sparse entries on note_id
-    and a grouped sum (d is bounded by the dictionary size), then decomposed
-    on the driver.
+    Tasks add up the d x d Gram matrix of their notes (d is bounded by the
+    dictionary size); the sum is decomposed on the driver.
     """
     _, _, sv, _ = _lsa(spark, folder, rank)
     return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sv)], "dimension int, singular_value double")

@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.plans import case_models, doses, foods
+from sparkmine.plans import case_models, doses, foods, notes
 
 # A published ten-row dose/response example with a known maximum-likelihood fit.
 LAB_ROWS = [(0, 0), (0, 0), (0, 1), (0.1, 0), (0.1, 1), (0.3, 1), (0.3, 1), (0.9, 0), (0.9, 1), (0.9, 1)]
@@ -99,3 +99,12 @@ def test_bayes_models_are_sums_of_parts(spark, sf_small):
     for label, columns in whole[4].items():
         for c, pair in columns.items():
             assert moments[label][c] == pytest.approx(pair)
+
+
+def test_term_products_are_summed_over_notes(spark):
+    import numpy as np
+
+    weights = np.array([[1.0, 2.0, 0.0], [0.0, 3.0, 4.0], [5.0, 0.0, 0.0], [1.0, 1.0, 1.0]])
+    entries = [(i, "abc"[j], float(w)) for i, row in enumerate(weights) for j, w in enumerate(row) if w]
+    found = notes._gram(spark.createDataFrame(entries, "note_id long, token string, tfidf double"), list("abc"), at_once=5)
+    assert found == pytest.approx(weights.T @ weights)
