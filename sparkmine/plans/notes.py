@@ -270,10 +270,12 @@ def lsa_term_loadings(spark: SparkSession, folder: str, rank: int = 20) -> DataF
 def lsa_note_scores(spark: SparkSession, folder: str, rank: int = 20) -> DataFrame:
     """Note scores on each LSA dimension: the tf-idf rows projected on the loadings."""
     vec, terms, sv, vecs = _lsa(spark, folder, rank)
-    load = spark.createDataFrame(
-        [(t, j + 1, float(vecs[i, j])) for j in range(vecs.shape[1]) for i, t in enumerate(terms)], "token string, dimension int, loading double"
-    )
-    return vec.join(load, "token").groupBy("note_id", "dimension").agg(F.sum(F.col("tfidf") * F.col("loading")).alias("score"))
+    load = spark.createDataFrame([(t, vecs[i].tolist()) for i, t in enumerate(terms)], "token string, loadings array<double>")
+    # One row per note and one sum per dimension; the loadings have one row per dictionary term.
+    sums = [F.sum(F.col("tfidf") * F.get("loadings", F.lit(j))) for j in range(vecs.shape[1])]
+    scores = vec.join(F.broadcast(load), "token").groupBy("note_id").agg(F.array(*sums).alias("scores"))
+    scores = scores.select("note_id", F.posexplode("scores").alias("place", "score"))
+    return scores.select("note_id", (F.col("place") + 1).alias("dimension"), "score")
 
 
 def note_sentences(spark: SparkSession, folder: str) -> DataFrame:
