@@ -8,8 +8,6 @@ against the tools' schemas.  Everything runs as joins and built-in functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +24,34 @@ def call_levels(calls: DataFrame) -> DataFrame:
 
     Calls that need each other in a circle, or one that is in a circle, have
     level NULL.  References to calls that do not exist are not waited for.
+
+    Every round, a call that waits for one with a single need of its own waits
+    for that need instead, at the summed distance.  So the rounds grow with the
+    logarithm of a chain; only calls that wait for several others take turns.
     """
     needs = calls.select(*_KEY, F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1)))).alias("needed"))
     known = calls.select("conv_id", F.col("call_id").alias("needed"))
-    needs = cut_lineage(needs.join(known, ["conv_id", "needed"], "left_semi").distinct())
-    waiting = cut_lineage(needs.select(*_KEY).distinct())
-    levels, level = [calls.select(*_KEY).join(waiting, _KEY, "left_anti").withColumn("level", F.lit(0))], 0
-    while not waiting.isEmpty():
-        level += 1
-        blocked = needs.join(waiting.withColumnRenamed("call_id", "needed"), ["conv_id", "needed"], "left_semi").select(*_KEY).distinct()
-        ready = cut_lineage(waiting.join(blocked, _KEY, "left_anti"))
-        if ready.isEmpty():
-            levels.append(waiting.withColumn("level", F.lit(None).cast("int")))
-            break
-        levels.append(ready.withColumn("level", F.lit(level)))
-        waiting = cut_lineage(waiting.join(ready, _KEY, "left_anti"))
-    return reduce(DataFrame.unionByName, levels)
+    needs = needs.join(known, ["conv_id", "needed"], "left_semi").distinct()
+    # ``level`` is the least that a call can have by what is known; ``needs`` holds the calls it still waits for.
+    state = cut_lineage(needs.groupBy(*_KEY).agg(F.lit(0).cast("long").alias("level"), F.collect_list(F.struct("needed", F.lit(1).cast("long").alias("distance"))).alias("needs")))
+    deepest = state.count()
+    moving = deepest > 0
+    while moving:
+        targets = state.select("conv_id", F.col("call_id").alias("needed"), F.col("level").alias("reached"), F.col("needs").alias("further"))
+        steps = state.select(*_KEY, "level", F.explode_outer("needs").alias("need")).select(*_KEY, "level", "need.*").join(targets, ["conv_id", "needed"], "left")
+        onward = F.struct(F.col("further")[0]["needed"].alias("needed"), (F.col("further")[0]["distance"] + F.col("distance")).alias("distance"))
+        ahead = F.when(F.size("further") == 1, onward).when(F.size("further") > 1, F.struct("needed", "distance"))
+        least = F.greatest("level", F.coalesce("reached", F.lit(0)) + F.col("distance"))
+        moves = F.col("needed").isNotNull() & (F.coalesce(F.size("further"), F.lit(0)) <= 1)
+        moved = steps.select(*_KEY, least.alias("level"), ahead.alias("ahead"), moves.alias("moves")).groupBy(*_KEY, F.col("ahead.needed").alias("needed")).agg(
+            F.max("level").alias("level"), F.max("ahead.distance").alias("distance"), F.max("moves").alias("moves"))
+        left = F.collect_list(F.when(F.col("needed").isNotNull(), F.struct("needed", "distance")))
+        moved = moved.groupBy(*_KEY).agg(F.max("level").alias("level"), left.alias("needs"), F.max("moves").alias("moves"))
+        # No call stands behind more calls than there are, unless it needs itself.
+        state = cut_lineage(moved.withColumn("needs", F.when(F.col("level") <= deepest, F.col("needs")).otherwise(F.array())))
+        moving = not state.filter("moves and size(needs) > 0").isEmpty()
+    level = F.when((F.size("needs") == 0) & (F.col("level") <= deepest), F.col("level").cast("int"))
+    return calls.select(*_KEY).join(state.select(*_KEY, level.alias("level"), F.lit(True).alias("waited")), _KEY, "left").select(*_KEY, F.when(F.col("waited"), F.col("level")).otherwise(0).alias("level"))
 
 
 def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:

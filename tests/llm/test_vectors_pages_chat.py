@@ -156,6 +156,31 @@ def test_chat_with_tool_calls(spark):
     assert chat.format_chat(messages.limit(0), called.limit(0), answered.limit(0), schemas).count() == 0
 
 
+def test_levels_of_long_chains_and_circles_take_few_rounds(spark, monkeypatch):
+    # Made-up calls: a chain, a call that skips ahead in it, circles of three and of calls with two needs each.
+    needs = {f"c{i}": [f"c{i - 1}"] for i in range(1, 200)} | {"c0": ["gone"], "skip": ["c5", "c150", "c7"], "last": ["skip", "c199"]}
+    needs |= {"x": ["y"], "y": ["z"], "z": ["x"], "behind": ["x", "c3"], "p": ["q", "r"], "q": ["p", "r"], "r": ["p", "q"], "self": ["self"]}
+    calls = spark.createDataFrame([(1, c, json.dumps({str(i): f"${n}" for i, n in enumerate(ns)})) for c, ns in needs.items()], "conv_id long, call_id string, arguments string")
+    rounds, cut = [], chat.cut_lineage
+    monkeypatch.setattr(chat, "cut_lineage", lambda df: rounds.append(1) or cut(df))
+    found = {r.call_id: r.level for r in chat.call_levels(calls).collect()}
+    circular = dict.fromkeys(["x", "y", "z", "behind", "p", "q", "r", "self"])
+    assert found == {f"c{i}": i for i in range(200)} | {"skip": 151, "last": 200} | circular
+    assert len(rounds) <= 15
+
+
+def test_levels_equal_longest_paths(spark):
+    # Made-up calls that each need up to three of the former ones.
+    draw = np.random.default_rng(5)
+    needs = {(conv, i): set(draw.integers(0, i, draw.integers(0, 4)).tolist()) if i else set() for conv in range(6) for i in range(40)}
+    level = {}
+    for conv, i in needs:
+        level[conv, str(i)] = max((level[conv, str(n)] + 1 for n in needs[conv, i]), default=0)
+    rows = [(conv, str(i), json.dumps([f"${n}" for n in ns])) for (conv, i), ns in needs.items()]
+    calls = spark.createDataFrame(rows, "conv_id long, call_id string, arguments string")
+    assert {(r.conv_id, r.call_id): r.level for r in chat.call_levels(calls).collect()} == level
+
+
 def test_no_table_of_vectors_is_broadcast(spark):
     x = np.random.default_rng(8).standard_normal((50, 8))
     plan = embedding_dedup.link_vectors(table(spark, x))._jdf.queryExecution().executedPlan().toString()
