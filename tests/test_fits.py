@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,14 @@ def test_term_products_are_summed_over_notes(spark):
     entries = [(i, "abc"[j], float(w)) for i, row in enumerate(weights) for j, w in enumerate(row) if w]
     found = notes._gram(spark.createDataFrame(entries, "note_id long, token string, tfidf double"), list("abc"), at_once=5)
     assert found == pytest.approx(weights.T @ weights)
+
+
+def test_step_sizes_of_an_ascent_are_tried_together(monkeypatch):
+    dose, n = np.array([[0.0, 0.5, 1.0, 0.0]]), np.array([[30000.0, 30000.0, 30000.0, 0.0]])
+    tried, plain = [], np.logaddexp
+    monkeypatch.setattr(np, "logaddexp", lambda *a: tried.append(1) or plain(*a))
+    path = list(doses._ascents(dose, n, n * [0.5, 0.6, 0.7, 0.0], (-0.2, 1.0), 1e-5, 300))
+    # More than ten halvings a step, but one or two looks at the likelihood; the empty last level changes nothing.
+    assert len(tried) <= 2 * len(path)
+    b, likelihood, steps, _, _ = doses._ascent(dose[0, :3], n[0, :3], n[0, :3] * [0.5, 0.6, 0.7], (-0.2, 1.0), 1e-5, 300, False)
+    assert steps == path[-1][1] and np.allclose(b, [path[-1][2][0], path[-1][3][0]]) and np.isclose(likelihood, path[-1][4][0])
