@@ -46,14 +46,18 @@ def radius_join(
     cols: Sequence[str],
     eps: float,
     grid_dims: int = 3,
+    left_keeps: Sequence[str] = (),
+    right_keeps: Sequence[str] = (),
 ) -> DataFrame:
     """Pairs (left_id, right_id, distance) with Euclidean distance <= eps.
 
-    Self pairs are included when both sides hold the same row.
+    Self pairs are included when both sides hold the same row.  Columns named
+    in ``left_keeps`` and ``right_keeps`` come along, so that pairs can be
+    summed up where they are found; their names must differ between the sides.
     """
     grid = list(cols)[:grid_dims]
-    lsel = left.select(F.col(id_col).alias("left_id"), *[F.col(c).alias(f"l_{c}") for c in cols])
-    rsel = right.select(F.col(id_col).alias("right_id"), *[F.col(c).alias(f"r_{c}") for c in cols])
+    lsel = left.select(F.col(id_col).alias("left_id"), *left_keeps, *[F.col(c).alias(f"l_{c}") for c in cols])
+    rsel = right.select(F.col(id_col).alias("right_id"), *right_keeps, *[F.col(c).alias(f"r_{c}") for c in cols])
     lsel = _cells(lsel, grid, eps, "l_")
     rsel = _cells(rsel, grid, eps, "r_")
     offsets = [list(o) for o in itertools.product([-1, 0, 1], repeat=len(grid))]
@@ -64,7 +68,7 @@ def radius_join(
     keys = [f"_g{i}" for i in range(len(grid))]
     pairs = lsel.join(rsel, on=keys, how="inner")
     pairs = pairs.withColumn("distance", _dist(cols, "l_", "r_")).filter(F.col("distance") <= F.lit(eps))
-    return pairs.select("left_id", "right_id", "distance")
+    return pairs.select("left_id", "right_id", "distance", *left_keeps, *right_keeps)
 
 
 def _top_k(pairs: DataFrame, k: int) -> DataFrame:

@@ -295,18 +295,6 @@ def food_radius_pairs(spark: SparkSession, folder: str, eps: float = 0.05) -> Da
     return pairs.filter(F.col("left_id") < F.col("right_id")).select("left_id", "right_id", "distance")
 
 
-def _eps_graph(spark: SparkSession, folder: str, eps: float, min_points: int):
-    z = standardized_foods(spark, folder)
-    pairs = cut_lineage(radius_join(z, z, "food_id", Z_LAB, eps))
-    degree = pairs.groupBy(F.col("left_id").alias("food_id")).agg(F.count(F.lit(1)).alias("degree"))
-    points = cut_lineage(
-        z.select("food_id").join(degree, "food_id", "left").withColumn(
-            "is_core", F.coalesce(F.col("degree"), F.lit(0)) >= min_points
-        )
-    )
-    return z, pairs, points
-
-
 def connected_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, label``: the smallest node of each node's component; ``edges`` has ``src, dst``."""
     reached = connected_components(edges, "src", "dst")
@@ -314,19 +302,24 @@ def connected_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def dbscan_foods(spark: SparkSession, folder: str, eps: float = 0.1, min_points: int = 5) -> DataFrame:
-    """DBSCAN: core, border and noise foods; cluster id is the smallest core food_id."""
-    _, pairs, points = _eps_graph(spark, folder, eps, min_points)
-    core = points.filter("is_core").select(F.col("food_id").alias("id"))
-    core_ids = core.withColumnRenamed("id", "_cid")
-    core_edges = pairs.join(core_ids, pairs.left_id == core_ids._cid, "left_semi").join(
-        core_ids, pairs.right_id == core_ids._cid, "left_semi"
-    ).select(F.col("left_id").alias("src"), F.col("right_id").alias("dst"))
-    labels = connected_min_labels(core, core_edges)
-    border = (
-        pairs.join(labels.select(F.col("id").alias("right_id"), "label"), "right_id")
-        .groupBy(F.col("left_id").alias("food_id"))
-        .agg(F.min("label").alias("border_cluster"))
-    )
+    """DBSCAN: core, border and noise foods; cluster id is the smallest core food_id.
+
+    Core foods of one cube with sides of eps / 2 are all within eps of each
+    other.  They are linked through the cube's smallest food_id, and cubes are
+    linked once however many of their foods are close, so no pairs are stored.
+    """
+    z = standardized_foods(spark, folder)
+    degree = radius_join(z, z, "food_id", Z_LAB, eps).groupBy(F.col("left_id").alias("food_id")).agg(F.count(F.lit(1)).alias("degree"))
+    is_core = F.coalesce(F.col("degree"), F.lit(0)) >= min_points
+    points = cut_lineage(z.select("food_id", *Z_LAB).join(degree, "food_id", "left").withColumn("is_core", is_core))
+    cube = [F.floor(F.col(c) / F.lit(eps / 2)).alias(f"cube_{c}") for c in Z_LAB]
+    core = points.filter("is_core").select("food_id", *Z_LAB, *cube)
+    heads = core.groupBy(*[f"cube_{c}" for c in Z_LAB]).agg(F.min("food_id").alias("head"))
+    core = cut_lineage(core.join(heads, [f"cube_{c}" for c in Z_LAB]).select("food_id", *Z_LAB, F.col("head").alias("src"), F.col("head").alias("dst")))
+    met = radius_join(core, core, "food_id", Z_LAB, eps, left_keeps=["src"], right_keeps=["dst"]).select("src", "dst").distinct()
+    labels = cut_lineage(connected_min_labels(core.select(F.col("food_id").alias("id")), met.unionByName(core.select(F.col("food_id").alias("src"), "dst"))).distinct())
+    labelled = core.select("food_id", *Z_LAB).join(labels.withColumnRenamed("id", "food_id"), "food_id")
+    border = radius_join(points.filter("not is_core"), labelled, "food_id", Z_LAB, eps, right_keeps=["label"]).groupBy(F.col("left_id").alias("food_id")).agg(F.min("label").alias("border_cluster"))
     out = points.join(labels.withColumnRenamed("id", "food_id"), "food_id", "left").join(border, "food_id", "left")
     kind = F.when(F.col("is_core"), "core").when(F.col("border_cluster").isNotNull(), "border").otherwise("noise")
     cluster = F.when(F.col("is_core"), F.col("label")).when(F.col("border_cluster").isNotNull(), F.col("border_cluster"))
@@ -334,19 +327,20 @@ def dbscan_foods(spark: SparkSession, folder: str, eps: float = 0.1, min_points:
 
 
 def optics_reachability(spark: SparkSession, folder: str, eps: float = 0.1, min_points: int = 5) -> DataFrame:
-    """Core distance and least reachability distance of each food (order-free OPTICS)."""
-    _, pairs, points = _eps_graph(spark, folder, eps, min_points)
-    w = Window.partitionBy("left_id").orderBy("distance", "right_id")
-    ranked = pairs.withColumn("_r", F.row_number().over(w))
-    core_d = ranked.filter(F.col("_r") == min_points).select(F.col("left_id").alias("food_id"), F.col("distance").alias("core_distance"))
-    cd = points.join(core_d, "food_id", "left").select("food_id", "core_distance")
-    q = cd.filter(F.col("core_distance").isNotNull()).select(F.col("food_id").alias("right_id"), F.col("core_distance").alias("_qcd"))
-    reach = (
-        pairs.filter(F.col("left_id") != F.col("right_id"))
-        .join(q, "right_id")
-        .groupBy(F.col("left_id").alias("food_id"))
-        .agg(F.min(F.greatest("_qcd", "distance")).alias("reachability"))
-    )
+    """Core distance and least reachability distance of each food (order-free OPTICS).
+
+    The core distance comes from the nearest foods alone.  Pairs within eps are
+    reduced to the least reachability where they are found and never stored.
+    """
+    z = cut_lineage(standardized_foods(spark, folder).select("food_id", *Z_LAB).withColumn("row", F.monotonically_increasing_id()))
+    near = knn_join(z, z, "row", Z_LAB, min_points, exclude_self=False).filter(F.col("distance") <= eps)
+    near = near.join(z.select(F.col("row").alias("left_id"), "food_id"), "left_id")
+    ranked = near.withColumn("_r", F.row_number().over(Window.partitionBy("food_id").orderBy("distance")))
+    core_d = ranked.filter(F.col("_r") == min_points).select("food_id", F.col("distance").alias("core_distance"))
+    cd = cut_lineage(z.join(core_d, "food_id", "left"))
+    core = cd.filter(F.col("core_distance").isNotNull())
+    pairs = radius_join(z, core, "food_id", Z_LAB, eps, right_keeps=["core_distance"]).filter(F.col("left_id") != F.col("right_id"))
+    reach = pairs.groupBy(F.col("left_id").alias("food_id")).agg(F.min(F.greatest("core_distance", "distance")).alias("reachability"))
     return cd.join(reach, "food_id", "left").select("food_id", "core_distance", "reachability")
 
 

@@ -110,3 +110,32 @@ def test_tail_probabilities():
     assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
     assert t_two_sided(2.228138851986273, 10) == pytest.approx(0.05, rel=1e-9)
     assert math.isclose(chi2_sf(0.0, 3), 1.0)
+
+
+def test_density_jobs_store_no_pairs(spark, tmp_path, monkeypatch):
+    from sparkmine.operators import neighbors
+    from sparkmine.plans import foods
+
+    # Two crowded groups, two foods near the first one and two far from all; food 3 stands there twice.
+    draw = np.random.default_rng(4)
+    points = np.vstack([draw.normal(0, 0.02, (150, 3)), draw.normal(3, 0.02, (150, 3)), [[0.16, 0, 0], [0.15, 0.05, 0], [9, 9, 9], [-9, 5, 2]]])
+    rows = [(i, "a", *map(float, p)) for i, p in enumerate(points)]
+    spark.createDataFrame([*rows, rows[3]], "food_id long, category string, energy double, fat double, calcium double").write.parquet(str(tmp_path / "food_items.parquet"))
+    stored, cut = [], foods.cut_lineage
+    for module in (foods, neighbors):
+        monkeypatch.setattr(module, "cut_lineage", lambda df: [kept := cut(df), stored.append(kept.count())][0])
+    reached = {r.food_id: (r.core_distance, r.reachability) for r in foods.optics_reachability(spark, str(tmp_path)).collect()}
+    found = {r.food_id: (r.kind, r.cluster) for r in foods.dbscan_foods(spark, str(tmp_path)).collect()}
+    assert max(stored) <= 2 * len(points)
+
+    every = np.vstack([points, points[3]])
+    z = (points - every.mean(axis=0)) / every.std(axis=0, ddof=1)
+    apart = np.sqrt(((z[:, None] - z) ** 2).sum(axis=2))
+    one = [i for i in range(len(points)) if i != 3]
+    near = np.sort(np.column_stack([apart, apart[:, 3]]), axis=1)[:, 4]
+    for i in one:
+        others = [max(near[j], apart[i, j]) for j in one if j != i and apart[i, j] <= 0.1 and near[j] <= 0.1]
+        assert reached[i][0] == (pytest.approx(near[i]) if near[i] <= 0.1 else None)
+        assert (reached[i][1] is None) == (not others) and (not others or reached[i][1] <= min(others) + 1e-12)
+        assert (found[i][0] == "core") == (near[i] <= 0.1)
+    assert {found[i][1] for i in range(150)} == {0} and {found[i][1] for i in range(150, 300)} == {150} and found[302] == found[303] == ("noise", None)
