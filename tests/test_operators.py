@@ -139,3 +139,27 @@ def test_density_jobs_store_no_pairs(spark, tmp_path, monkeypatch):
         assert (reached[i][1] is None) == (not others) and (not others or reached[i][1] <= min(others) + 1e-12)
         assert (found[i][0] == "core") == (near[i] <= 0.1)
     assert {found[i][1] for i in range(150)} == {0} and {found[i][1] for i in range(150, 300)} == {150} and found[302] == found[303] == ("noise", None)
+
+
+def test_common_beginnings_of_sequences_are_searched_by_all_tasks(spark, tmp_path, monkeypatch):
+    from itertools import combinations
+
+    from sparkmine.plans import baskets
+
+    draw = random.Random(3)
+    lines = [(s * 10 + b, s, b, item) for s in range(60) for b in range(3) for item in ["a", *draw.sample("bcd", draw.randint(0, 2))]]
+    df = spark.createDataFrame(lines, "basket_id long, shopper_id long, second long, item string")
+    df.withColumn("ts", F.timestamp_seconds("second")).write.parquet(str(tmp_path / "baskets.parquet"))
+    monkeypatch.setattr(baskets, "SEARCHED_ALONE", 1)
+    limits, search = [], baskets.PrefixSpan
+    monkeypatch.setattr(baskets, "PrefixSpan", lambda **given: limits.append(given["maxLocalProjDBSize"]) or search(**given))
+    found = {tuple(map(tuple, r["pattern"])): r["count"] for r in baskets.sequential_patterns(spark, str(tmp_path), 0.2).collect()}
+    assert limits[0] <= len(lines) / 4
+
+    support = {}
+    for s in range(60):
+        bought = [sorted({i for basket, _, _, i in lines if basket == s * 10 + b}) for b in range(3)]
+        parts = [[()] + [c for k in range(1, len(items) + 1) for c in combinations(items, k)] for items in bought]
+        for pattern in {tuple(p for p in (x, y, z) if p) for x in parts[0] for y in parts[1] for z in parts[2]}:
+            support[pattern] = support.get(pattern, 0) + 1
+    assert found == {p: n for p, n in support.items() if p and sum(map(len, p)) <= 4 and n >= 12}
