@@ -4,6 +4,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from sparkmine.operators import rules as rules_module
 from sparkmine.operators.rules import first_rule, fit_rules
 from sparkmine.sources.tables import CASE_NOMINAL, CASE_NUMERIC, labelled_cases
 
@@ -18,6 +19,19 @@ def test_planted_rules_are_found(spark):
     assert fit_rules(df.limit(0), "kind", ["x"], ["colour"]) == []
 
 
+def test_rules_that_begin_alike_share_their_jobs(spark, monkeypatch):
+    monkeypatch.setattr(rules_module, "RULES_BETWEEN_CUTS", 3)
+    rows = [(side, f"colour {c:02}", "bad" if side == "left" and c % 2 else "good") for side, c, _ in itertools.product(("left", "right"), range(24), range(40))]
+    df, found = spark.createDataFrame(rows, "side string, colour string, kind string"), []
+    for group, limits in (("one task", {}), ("every step", {"task_rows": 0})):
+        spark.sparkContext.setJobGroup(group, group)
+        found.append(fit_rules(df, "kind", [], ["side", "colour"], **limits))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found[0] == found[1]
+    assert {(frozenset(map(str, r.conditions)), r.n, r.correct) for r in found[0][:-1]} == {(frozenset({"side = left", f"colour = colour {c:02}"}), 40, 40) for c in range(1, 24, 2)}
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one task")) < 20
+
+
 def test_rules_cover_all_cases_and_hold_on_unseen_ones(spark, sf_mid):
     rows = labelled_cases(spark, sf_mid).withColumn("seen", F.pmod(F.xxhash64("case_id"), F.lit(4)) > 0)
     rules = fit_rules(rows.filter("seen"), "outcome", CASE_NUMERIC, CASE_NOMINAL)
